@@ -245,3 +245,28 @@ def rebalance(spark: SparkSession, data_dir: str, n: int = 384) -> DataFrame:
 def partition_profile(spark: SparkSession, data_dir: str, n: int = 384) -> DataFrame:
     """Rows per partition after rebalancing to ``n`` partitions."""
     return prof.partition_profile(rebalance(spark, data_dir, n))
+
+
+def upsert_feature_tables(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-15 00:00:00") -> DataFrame:
+    """Features built from lines landed before ``cutoff``, then merged with the lines landed after it.
+
+    The merge inserts keys seen only in the later lines and replaces a key's
+    features only when the later lines hold an earlier line of that key; it
+    is applied twice to show that repeating a merge changes nothing.
+    """
+    from lakeml.session import workspace
+    from lakeml.streaming.jobs import upsert_first_values
+
+    workspace(spark)
+    typed = typed_log(spark, data_dir, TRAIN)
+    earlier = typed.where(f"landed_at < TIMESTAMP'{cutoff}'")
+    later = typed.where(f"landed_at >= TIMESTAMP'{cutoff}'")
+    existing = upsert_first_values(None, earlier).checkpoint()
+    merged = upsert_first_values(existing, later).checkpoint()
+    again = upsert_first_values(merged, later)
+    return again.select(L.LOOKUP_KEY, L.CATEGORICAL_FEATURE, L.NUMERIC_FEATURE)
+
+
+def taxi_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL share and distinct values per column of the raw taxi trips, in column order."""
+    return prof.column_profile(load_log(spark, data_dir, "taxi_train"))

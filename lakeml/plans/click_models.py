@@ -378,41 +378,59 @@ def score_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(L.LINE_ID, L.LOOKUP_KEY, "prediction")
 
 
-def train_and_evaluate_click_forest(spark: SparkSession, data_dir: str, cap: int = 14_000_000,
-                                    partitions: int = 384, test_rows: int = 140_000) -> DataFrame:
-    """Cap classes, spread over ``partitions``, fit, save with lookups and metrics, evaluate.
+def fit_and_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, lookups: list,
+                     cap: int = 14_000_000, partitions: int = 384, test_rows: int = 140_000) -> dict:
+    """Cap classes, spread over ``partitions``, fit, evaluate on a fixed test subset, save with lookups.
 
     Test metrics come from one fixed subset: the first ``test_rows``
     complete test rows by ``line_id``, persisted so every metric sees the
     same rows.
     """
-    from lakeml.session import fresh_name
-    from lakeml.sources.catalog import ensure_database
-
-    typed_train = click.typed_log(spark, data_dir, click.TRAIN)
-    database = fresh_name("click_models")
-    ensure_database(spark, database)
-    lookups = publish_click_features(spark, typed_train, database)
-    train = samp.class_capped_sample(click.complete_set(typed_train, lookups), L.LABEL, {1: cap, 0: cap},
-                                     L.LINE_ID, SEED)
+    train = samp.class_capped_sample(train, L.LABEL, {1: cap, 0: cap}, L.LINE_ID, SEED)
     bins = _bins(train)
     model = _fit_stages(train, bins, partitions)
-    test = samp.take_ordered(click.complete_set(click.typed_log(spark, data_dir, click.TEST), lookups),
-                             test_rows, L.LINE_ID)
+    test = samp.take_ordered(test, test_rows, L.LINE_ID)
     scored = mdl.with_click_probability(model.transform(test)).persist()
     try:
         report = met.evaluation_report(scored, L.LABEL, "click_probability", "prediction")
     finally:
         scored.unpersist()
     root = fresh_path(spark, "models")
-    store.save_model(spark, model, root, MODEL_NAME, 1, lookups, _schema_of(train, [*SPEC.inputs, L.LABEL]),
-                     {"num_trees": 20, "max_depth": 5, "max_bins": bins, "seed": SEED, "partitions": partitions},
-                     report, L.LABEL, list(SPEC.numeric))
+    report["model_path"] = store.save_model(
+        spark, model, root, MODEL_NAME, 1, lookups, _schema_of(train, [*SPEC.inputs, L.LABEL]),
+        {"num_trees": 20, "max_depth": 5, "max_bins": bins, "seed": SEED, "partitions": partitions},
+        {k: v for k, v in report.items() if k != "model_path"}, L.LABEL, list(SPEC.numeric))
+    return report
+
+
+def _report_frame(spark: SparkSession, report: dict) -> DataFrame:
     return spark.createDataFrame(
         [(report["accuracy"], report["f1"], report["weighted_precision"], report["weighted_recall"], report["auc"])],
         "accuracy double, f1 double, weighted_precision double, weighted_recall double, auc double")
 
 
+def train_and_evaluate_click_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest on class-capped complete training rows, five test metrics in one row."""
+    from lakeml.session import fresh_name
+    from lakeml.sources.catalog import ensure_database
+
+    typed_train = click.typed_log(spark, data_dir, click.TRAIN)
+    database = fresh_name("click_models")
+    ensure_database(spark, database)
+    lookups = publish_click_features(spark, typed_train, database)
+    train = click.complete_set(typed_train, lookups)
+    test = click.complete_set(click.typed_log(spark, data_dir, click.TEST), lookups)
+    return _report_frame(spark, fit_and_evaluate(spark, train, test, lookups))
+
+
+def evaluate_saved_sets(spark: SparkSession, database: str) -> dict:
+    """Fit and evaluate from the training and test sets saved in ``database``."""
+    from lakeml.plans import landing
+
+    return fit_and_evaluate(spark, spark.table(f"{database}.click_training_set"),
+                            spark.table(f"{database}.click_test_set"), landing.saved_lookups(database))
+
+
 def register_auto_selected(spark: SparkSession, typed_train: DataFrame, root: str, database: str,
                            cap: int = 50_000, budget_seconds: float = 15 * 60):
     """Sample, search families, save the winner with its lookups, and promote it to Production."""
