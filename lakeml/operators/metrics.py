@@ -148,25 +148,30 @@ def _auc_from_ranges(ranges: list[tuple[int, int, int]]) -> tuple[dict[int, int]
     return below, sum(p for _, p, _ in ranges), run
 
 
-def roc_auc_from_summary(summary: DataFrame, n_ranges: int = 1000) -> float:
-    """Exact ROC AUC: P(score of a positive > score of a negative), ties counting one half."""
+def roc_auc_from_summary(summary: DataFrame, n_ranges: int | None = None) -> float:
+    """Exact ROC AUC: P(score of a positive > score of a negative), ties counting one half.
+
+    Distinct scores are range-partitioned (Spark samples the bounds) and
+    the partition number is frozen by a checkpoint, so every range keeps
+    the same scores in later passes and after executor loss. Range totals
+    come back to the driver; running totals inside a range are one task each.
+    """
     spark = summary.sparkSession
-    by_score = _positive_negative_by_score(summary).where("score IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = _ranges(by_score, _splits(by_score, "score", n_ranges))
-        totals = [(int(r[0]), int(r[1]), int(r[2])) for r in spark.sql(
-            "SELECT _range, sum(pos), sum(neg) FROM {r} GROUP BY _range", r=ranged).collect()]
-        below, n_pos, n_neg = _auc_from_ranges(totals)
-        if n_pos == 0 or n_neg == 0:
-            return float("nan")
-        offsets = ", ".join(f"{float(b)!r}D, {v}L" for b, v in below.items())
-        wins = spark.sql(
-            f"SELECT sum(pos * (element_at(map({offsets}), _range) + inside + 0.5D * neg)) AS w FROM ("
-            "SELECT _range, pos, neg, coalesce(sum(neg) OVER (PARTITION BY _range ORDER BY score "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS inside FROM {r})", r=ranged).first()[0]
-        return float(wins) / (n_pos * n_neg)
-    finally:
-        by_score.unpersist()
+    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_score = _positive_negative_by_score(summary).where("score IS NOT NULL")
+    ranged = spark.sql("SELECT score, pos, neg, spark_partition_id() AS _range FROM {b}",
+                       b=by_score.repartitionByRange(n_ranges, "score")).checkpoint()
+    totals = [(int(r[0]), int(r[1]), int(r[2])) for r in spark.sql(
+        "SELECT _range, sum(pos), sum(neg) FROM {r} GROUP BY _range", r=ranged).collect()]
+    below, n_pos, n_neg = _auc_from_ranges(totals)
+    if n_pos == 0 or n_neg == 0:
+        return float("nan")
+    offsets = ", ".join(f"{b}, {v}L" for b, v in below.items())
+    wins = spark.sql(
+        f"SELECT sum(pos * (element_at(map({offsets}), _range) + inside + 0.5D * neg)) AS w FROM ("
+        "SELECT _range, pos, neg, coalesce(sum(neg) OVER (PARTITION BY _range ORDER BY score "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS inside FROM {r})", r=ranged).first()[0]
+    return float(wins) / (n_pos * n_neg)
 
 
 def roc_auc(df: DataFrame, label: str, score: str) -> float:

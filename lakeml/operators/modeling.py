@@ -110,6 +110,26 @@ def logistic_pipeline(spec: FeatureSpec, reg_param: float = 0.001, max_iter: int
     ])
 
 
+def fit_tree_unit(spec: FeatureSpec, classifier_for_bins, df: DataFrame, min_bins: int = 32) -> PipelineModel:
+    """Fit indexer, assembler and a tree classifier as one unit, sizing bins from the fitted vocabularies.
+
+    ``classifier_for_bins(bins)`` builds the classifier once the largest
+    vocabulary is known (bins = largest vocabulary + 1, at least
+    ``min_bins``), so no separate counting pass is needed. The input is
+    persisted for the fit's repeated passes.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexer = category_indexer(spec).fit(df)
+        bins = max([min_bins] + [len(labels) + 1 for labels in indexer.labelsArray])
+        assembler = feature_assembler(spec)
+        vectors = assembler.transform(indexer.transform(df))
+        model = classifier_for_bins(bins).fit(vectors)
+        return PipelineModel(stages=[indexer, assembler, model])
+    finally:
+        df.unpersist()
+
+
 def fit_persisted(estimator, df: DataFrame, params=None):
     """Fit with the input persisted for the fit's repeated passes, then release it.
 

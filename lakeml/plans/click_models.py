@@ -33,12 +33,36 @@ def _bins(train: DataFrame, floor: int = 32) -> int:
     return mdl.required_bins(mdl.vocabulary_sizes(train, SPEC.categorical), floor)
 
 
-def _fit_stages(train: DataFrame, max_bins: int | None = None, partitions: int | None = None) -> PipelineModel:
-    """Indexer, assembler and a default forest (20 trees, depth 5, seed 42) fitted as one unit."""
-    bins = max_bins or _bins(train)
+def _fit_stages(train: DataFrame, partitions: int | None = None) -> PipelineModel:
+    """Indexer, assembler and a default forest (20 trees, depth 5, seed 42) fitted as one unit.
+
+    Bins are the largest fitted vocabulary + 1 (at least 32).
+    """
     if partitions:
         train = mdl.stable_partitions(train, partitions, L.LINE_ID)
-    return mdl.fit_persisted(mdl.tree_pipeline(SPEC, mdl.random_forest(SPEC, bins, SEED)), train)
+    return mdl.fit_tree_unit(SPEC, lambda bins: mdl.random_forest(SPEC, bins, SEED), train)
+
+
+def _bins_of(model: PipelineModel) -> int:
+    return model.stages[-1].getOrDefault("maxBins")
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Cuts the lineage of the typed-join-aggregate plan, so the several
+    passes of a fit or an evaluation do not recompute it, and a lost
+    executor costs a re-read, not a recomputation.
+    """
+    from lakeml.session import workspace
+
+    workspace(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    train, test = click.complete_train_test(spark, data_dir)
+    return materialized(train), materialized(test)
 
 
 def _probabilities(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -76,7 +100,7 @@ def max_bins_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete test rows' category indices from an indexer fitted on complete training rows."""
-    train, test = click.complete_train_test(spark, data_dir)
+    train, test = _sets(spark, data_dir)
     model = mdl.category_indexer(SPEC).fit(train)
     out = model.transform(test)
     cols = ", ".join(ident(c) for c in [L.LINE_ID, *SPEC.index_columns])
@@ -85,7 +109,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete test rows' feature vectors: 9 numbers then 12 indices, as an array."""
-    train, test = click.complete_train_test(spark, data_dir)
+    train, test = _sets(spark, data_dir)
     indexer = mdl.category_indexer(SPEC).fit(train)
     out = mdl.feature_assembler(SPEC).transform(indexer.transform(test))
     return out.select(L.LINE_ID, vector_to_array(F.col("features")).alias("features"))
@@ -95,9 +119,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest fitted on indexed, assembled training rows; click probability per test row."""
-    train, test = click.complete_train_test(spark, data_dir)
-    bins = _bins(train)
+    train, test = _sets(spark, data_dir)
     indexer = mdl.category_indexer(SPEC).fit(train)
+    bins = max([32] + [len(labels) + 1 for labels in indexer.labelsArray])
     assembler = mdl.feature_assembler(SPEC)
     vectors = assembler.transform(indexer.transform(train))
     forest = mdl.fit_persisted(mdl.random_forest(SPEC, bins, SEED), vectors)
@@ -108,27 +132,27 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexer, assembler and forest fitted as one unit, applied to complete test rows."""
-    train, test = click.complete_train_test(spark, data_dir)
+    train, test = _sets(spark, data_dir)
     return _probabilities(_fit_stages(train), test)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw scores, class probabilities and predicted class for complete test rows."""
-    train, test = click.complete_train_test(spark, data_dir)
+    train, test = _sets(spark, data_dir)
     model = _fit_stages(train)
     return mdl.prediction_arrays(model.transform(test), [L.LINE_ID, L.LABEL])
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (20 rounds, depth 5); click probability per test row."""
-    train, test = click.complete_train_test(spark, data_dir)
-    pipe = mdl.tree_pipeline(SPEC, mdl.boosted_trees(SPEC, _bins(train), SEED))
-    return _probabilities(mdl.fit_persisted(pipe, train), test)
+    train, test = _sets(spark, data_dir)
+    model = mdl.fit_tree_unit(SPEC, lambda bins: mdl.boosted_trees(SPEC, bins, SEED), train)
+    return _probabilities(model, test)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on standardized numbers and category indicators."""
-    train, test = click.complete_train_test(spark, data_dir)
+    train, test = _sets(spark, data_dir)
     return _probabilities(mdl.fit_persisted(mdl.logistic_pipeline(SPEC), train), test)
 
 
@@ -147,7 +171,6 @@ def cross_validate(df: DataFrame, settings: list[dict], folds: int = 2, min_bins
     Indexers are fitted inside each fold; bins are at least ``min_bins`` and
     at least the largest vocabulary + 1.
     """
-    bins = max(min_bins, _bins(df))
     data = _fold_column(df, folds).persist()
     results = []
     try:
@@ -155,11 +178,7 @@ def cross_validate(df: DataFrame, settings: list[dict], folds: int = 2, min_bins
             fit_part = data.where(f"_fold <> {k}")
             check_part = data.where(f"_fold = {k}")
             for s in settings:
-                forest = mdl.random_forest(SPEC, bins, SEED, num_trees=s.get("num_trees", 20),
-                                           max_depth=s.get("max_depth", 5))
-                if "subsampling_rate" in s:
-                    forest.setSubsamplingRate(s["subsampling_rate"])
-                model = mdl.fit_persisted(mdl.tree_pipeline(SPEC, forest), fit_part)
+                model = mdl.fit_tree_unit(SPEC, lambda bins, s=s: _forest_for(s, bins), fit_part, min_bins)
                 scored = mdl.with_click_probability(model.transform(check_part))
                 auc = met.roc_auc(scored, L.LABEL, "click_probability")
                 results.append({**s, "fold": k, "auc": auc})
@@ -168,9 +187,17 @@ def cross_validate(df: DataFrame, settings: list[dict], folds: int = 2, min_bins
     return results
 
 
+def _forest_for(setting: dict, bins: int):
+    forest = mdl.random_forest(SPEC, bins, SEED, num_trees=setting.get("num_trees", 20),
+                               max_depth=setting.get("max_depth", 5))
+    if "subsampling_rate" in setting:
+        forest.setSubsamplingRate(setting["subsampling_rate"])
+    return forest
+
+
 def _capped(spark: SparkSession, data_dir: str, cap: int = 50_000) -> DataFrame:
-    return samp.class_capped_sample(click.complete_training_set(spark, data_dir), L.LABEL, {1: cap, 0: cap},
-                                    L.LINE_ID, SEED)
+    return materialized(samp.class_capped_sample(click.complete_training_set(spark, data_dir), L.LABEL,
+                                                 {1: cap, 0: cap}, L.LINE_ID, SEED))
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +210,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = [{"num_trees": 5}, {"num_trees": 3}]
     res = cross_validate(sample, grid)
     best = _best_setting(res, grid)
-    mdl.fit_persisted(mdl.tree_pipeline(SPEC, mdl.random_forest(SPEC, max(10_000, _bins(sample)), SEED,
-                                                                 num_trees=best["num_trees"])), sample)
+    mdl.fit_tree_unit(SPEC, lambda bins: _forest_for(best, bins), sample, 10_000)
     rows = [(r["num_trees"], r["fold"], r["auc"]) for r in res]
     return spark.createDataFrame(rows, "num_trees int, fold int, auc double")
 
@@ -203,8 +229,7 @@ def tune_click_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = [{"num_trees": 5}, {"num_trees": 3}]
     res = cross_validate(sample, grid)
     best = _best_setting(res, grid)
-    mdl.fit_persisted(mdl.tree_pipeline(SPEC, mdl.random_forest(SPEC, max(10_000, _bins(sample)), SEED,
-                                                                 num_trees=best["num_trees"])), sample)
+    mdl.fit_tree_unit(SPEC, lambda bins: _forest_for(best, bins), sample, 10_000)
     rows = []
     for s in grid:
         vals = [r["auc"] for r in res if r["num_trees"] == s["num_trees"]]
@@ -236,16 +261,15 @@ def random_search_cv(spark: SparkSession, data_dir: str, trials: int = 4, seed:
 FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees")
 
 
-def _family_pipeline(family: str, bins: int):
+def _fit_family(family: str, df: DataFrame) -> PipelineModel:
     if family == "logistic_regression":
-        return mdl.logistic_pipeline(SPEC)
-    if family == "decision_tree":
-        return mdl.tree_pipeline(SPEC, mdl.decision_tree(SPEC, bins, SEED))
-    if family == "random_forest":
-        return mdl.tree_pipeline(SPEC, mdl.random_forest(SPEC, bins, SEED))
-    if family == "boosted_trees":
-        return mdl.tree_pipeline(SPEC, mdl.boosted_trees(SPEC, bins, SEED))
-    raise ValueError(family)
+        return mdl.fit_persisted(mdl.logistic_pipeline(SPEC), df)
+    builders = {
+        "decision_tree": lambda bins: mdl.decision_tree(SPEC, bins, SEED),
+        "random_forest": lambda bins: mdl.random_forest(SPEC, bins, SEED),
+        "boosted_trees": lambda bins: mdl.boosted_trees(SPEC, bins, SEED),
+    }
+    return mdl.fit_tree_unit(SPEC, builders[family], df)
 
 
 def auto_select(sample: DataFrame, budget_seconds: float = 15 * 60, families=FAMILIES):
@@ -260,12 +284,11 @@ def auto_select(sample: DataFrame, budget_seconds: float = 15 * 60, families=FAM
     marked = marked.persist()
     try:
         fit_part, check_part = marked.where("NOT _validation"), marked.where("_validation")
-        bins = _bins(fit_part)
         start, board, models = time.monotonic(), [], {}
         for fam in families:
             if board and time.monotonic() - start > budget_seconds:
                 break
-            model = mdl.fit_persisted(_family_pipeline(fam, bins), fit_part)
+            model = _fit_family(fam, fit_part)
             scored = mdl.with_click_probability(model.transform(check_part))
             summary = met.score_summary(scored, L.LABEL, "click_probability").persist()
             try:
@@ -321,10 +344,10 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     database = fresh_name("click_models")
     ensure_database(spark, database)
     lookups = publish_click_features(spark, typed_train, database)
-    train = click.complete_set(typed_train, lookups)
-    test = click.complete_set(click.typed_log(spark, data_dir, click.TEST), lookups)
-    bins = _bins(train)
-    model = _fit_stages(train, bins)
+    train = materialized(click.complete_set(typed_train, lookups))
+    test = materialized(click.complete_set(click.typed_log(spark, data_dir, click.TEST), lookups))
+    model = _fit_stages(train)
+    bins = _bins_of(model)
     scored = mdl.with_click_probability(model.transform(test))
     report = met.evaluation_report(scored, L.LABEL, "click_probability", "prediction")
     root = fresh_path(spark, "models")
@@ -359,9 +382,9 @@ def _train_and_save(spark: SparkSession, data_dir: str, partitions: int | None =
     database = fresh_name("click_models")
     ensure_database(spark, database)
     lookups = publish_click_features(spark, typed_train, database)
-    train = click.complete_set(typed_train, lookups)
-    bins = _bins(train)
-    model = _fit_stages(train, bins, partitions)
+    train = materialized(click.complete_set(typed_train, lookups))
+    model = _fit_stages(train, partitions)
+    bins = _bins_of(model)
     root = fresh_path(spark, "models")
     path = store.save_model(spark, model, root, MODEL_NAME, 1, lookups,
                             _schema_of(train, [*SPEC.inputs, L.LABEL]),
@@ -387,8 +410,8 @@ def fit_and_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, loo
     same rows.
     """
     train = samp.class_capped_sample(train, L.LABEL, {1: cap, 0: cap}, L.LINE_ID, SEED)
-    bins = _bins(train)
-    model = _fit_stages(train, bins, partitions)
+    model = _fit_stages(train, partitions)
+    bins = _bins_of(model)
     test = samp.take_ordered(test, test_rows, L.LINE_ID)
     scored = mdl.with_click_probability(model.transform(test)).persist()
     try:
@@ -418,8 +441,8 @@ def train_and_evaluate_click_forest(spark: SparkSession, data_dir: str) -> DataF
     database = fresh_name("click_models")
     ensure_database(spark, database)
     lookups = publish_click_features(spark, typed_train, database)
-    train = click.complete_set(typed_train, lookups)
-    test = click.complete_set(click.typed_log(spark, data_dir, click.TEST), lookups)
+    train = materialized(click.complete_set(typed_train, lookups))
+    test = materialized(click.complete_set(click.typed_log(spark, data_dir, click.TEST), lookups))
     return _report_frame(spark, fit_and_evaluate(spark, train, test, lookups))
 
 
@@ -435,8 +458,8 @@ def register_auto_selected(spark: SparkSession, typed_train: DataFrame, root: st
                            cap: int = 50_000, budget_seconds: float = 15 * 60):
     """Sample, search families, save the winner with its lookups, and promote it to Production."""
     lookups = publish_click_features(spark, typed_train, database)
-    sample = samp.class_capped_sample(click.complete_set(typed_train, lookups), L.LABEL, {1: cap, 0: cap},
-                                      L.LINE_ID, SEED)
+    sample = materialized(samp.class_capped_sample(click.complete_set(typed_train, lookups), L.LABEL,
+                                                   {1: cap, 0: cap}, L.LINE_ID, SEED))
     board, model, best = auto_select(sample, budget_seconds)
     version = store.next_version(spark, root, MODEL_NAME)
     metrics = next(r for r in board if r["family"] == best)
@@ -478,9 +501,9 @@ def batch_score_click_test(spark: SparkSession, data_dir: str) -> DataFrame:
     database = fresh_name("click_models")
     ensure_database(spark, database)
     lookups = publish_click_features(spark, typed_train, database)
-    train = click.complete_set(typed_train, lookups)
-    bins = _bins(train)
-    model = _fit_stages(train, bins)
+    train = materialized(click.complete_set(typed_train, lookups))
+    model = _fit_stages(train)
+    bins = _bins_of(model)
     root = fresh_path(spark, "registry")
     store.save_model(spark, model, root, MODEL_NAME, 1, lookups, _schema_of(train, [*SPEC.inputs, L.LABEL]),
                      {"num_trees": 20, "max_depth": 5, "max_bins": bins, "seed": SEED}, {}, L.LABEL,

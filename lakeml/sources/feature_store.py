@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeml.sources.catalog import write_table
 
 KEYS_PROPERTY = "lakeml.primary_keys"
-DESCRIPTION_PROPERTY = "comment"
+DESCRIPTION_PROPERTY = "lakeml.description"
 TAG_PREFIX = "lakeml.tag."
 
 
@@ -59,7 +59,8 @@ def create_feature_table(
     """
     check_primary_keys(df, primary_keys)
     write_table(df, name, mode="overwrite")
-    props = {KEYS_PROPERTY: ",".join(primary_keys), DESCRIPTION_PROPERTY: description}
+    # The description is kept both as a readable property and as the table comment.
+    props = {KEYS_PROPERTY: ",".join(primary_keys), DESCRIPTION_PROPERTY: description, "comment": description}
     for k, v in (tags or {}).items():
         props[TAG_PREFIX + k] = v
     assignments = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in props.items())
