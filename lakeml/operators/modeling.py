@@ -93,7 +93,7 @@ def tree_pipeline(spec: FeatureSpec, classifier) -> Pipeline:
     return Pipeline(stages=[category_indexer(spec), feature_assembler(spec), classifier])
 
 
-def logistic_pipeline(spec: FeatureSpec, reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
+def logistic_pipeline(spec: FeatureSpec, reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
     """Standardized numbers plus one indicator per training category, then logistic regression.
 
     ``dropLast`` drops the indicator of the shared NULL / unseen index, so

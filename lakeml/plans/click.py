@@ -58,13 +58,12 @@ def feature_lookups(features: DataFrame | None = None, categorical_table: str |
                     numeric_table: str | None = None) -> list[feat.FeatureLookup]:
     """The model's two lookups by ``_c17``: ``_c19`` then ``_c89``.
 
-    Either from an in-plan feature DataFrame or from saved feature tables.
+    Either from an in-plan feature DataFrame (one lookup bringing both
+    columns) or from the two saved feature tables.
     """
     if features is not None:
-        return [
-            feat.FeatureLookup(features.select(L.LOOKUP_KEY, L.CATEGORICAL_FEATURE), (L.LOOKUP_KEY,)),
-            feat.FeatureLookup(features.select(L.LOOKUP_KEY, L.NUMERIC_FEATURE), (L.LOOKUP_KEY,)),
-        ]
+        # Both features come from one in-plan aggregate: one join brings both.
+        return [feat.FeatureLookup(features, (L.LOOKUP_KEY,), (L.CATEGORICAL_FEATURE, L.NUMERIC_FEATURE))]
     return [
         feat.FeatureLookup(categorical_table, (L.LOOKUP_KEY,)),
         feat.FeatureLookup(numeric_table, (L.LOOKUP_KEY,)),
