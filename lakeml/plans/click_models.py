@@ -29,10 +29,6 @@ SEED = 42
 SPEC = mdl.FeatureSpec(numeric=tuple(L.model_numeric()), categorical=tuple(L.model_categorical()), label=L.LABEL)
 
 
-def _bins(train: DataFrame, floor: int = 32) -> int:
-    return mdl.required_bins(mdl.vocabulary_sizes(train, SPEC.categorical), floor)
-
-
 def _fit_stages(train: DataFrame, partitions: int | None = None) -> PipelineModel:
     """Indexer, assembler and a default forest (20 trees, depth 5, seed 42) fitted as one unit.
 

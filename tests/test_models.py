@@ -53,8 +53,8 @@ def test_scoring_from_keys_equals_scoring_rows_joined_by_hand(spark, data_dir):
     assert all(r[0] is None for r in nulls)
 
 
-@pytest.mark.xfail(reason="3- and 5-tree forests with Spark's default sqrt feature subsets score about "
-                          "0.55-0.61 AUC on this data; the 0.65 floor needs all features per split", strict=False)
+@pytest.mark.xfail(reason="on 2,243 rows, 3- and 5-tree forests with default sqrt feature subsets score "
+                          "about 0.56-0.58 AUC; at ten times the rows they pass the 0.65 floor", strict=False)
 def test_grid_search_scores_each_setting_above_the_floor(spark, data_dir):
     out = click_models.tune_click_forest_grid(spark, data_dir).collect()
     assert {r["num_trees"] for r in out} == {5, 3}
