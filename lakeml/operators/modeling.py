@@ -143,6 +143,19 @@ def fit_persisted(estimator, df: DataFrame, params=None):
         df.unpersist()
 
 
+def spread_partitions(rows: int, most: int, least: int, rows_per_partition: int = 50_000) -> int:
+    """How many partitions to spread ``rows`` over before a fit: at most ``most``.
+
+    Each partition should carry at least ``rows_per_partition`` rows (a
+    tree fit makes one task per partition on every level, so nearly empty
+    partitions cost scheduling time and nothing else), but never fewer
+    partitions than ``least`` (the cluster's parallelism). At 20M rows and
+    more, ``most`` = 384 is used as given.
+    """
+    wanted = -(-rows // rows_per_partition)
+    return max(1, min(most, max(least, wanted)))
+
+
 def stable_partitions(df: DataFrame, n: int, row_id: str) -> DataFrame:
     """Hash rows by id into ``n`` partitions, sorted by id inside each one.
 

@@ -35,7 +35,8 @@ def _fit_stages(train: DataFrame, partitions: int | None = None) -> PipelineMode
     Bins are the largest fitted vocabulary + 1 (at least 32).
     """
     if partitions:
-        train = mdl.stable_partitions(train, partitions, L.LINE_ID)
+        n = mdl.spread_partitions(train.count(), partitions, train.sparkSession.sparkContext.defaultParallelism)
+        train = mdl.stable_partitions(train, n, L.LINE_ID)
     return mdl.fit_tree_unit(SPEC, lambda bins: mdl.random_forest(SPEC, bins, SEED), train)
 
 
@@ -399,7 +400,11 @@ def score_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_and_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, lookups: list,
                      cap: int = 14_000_000, partitions: int = 384, test_rows: int = 140_000) -> dict:
-    """Cap classes, spread over ``partitions``, fit, evaluate on a fixed test subset, save with lookups.
+    """Cap classes, spread over up to ``partitions``, fit, evaluate on a fixed test subset, save with lookups.
+
+    Rows are hash-spread by ``line_id`` over ``partitions`` partitions, or
+    fewer when that would leave under 50,000 rows per partition (see
+    ``spread_partitions``).
 
     Test metrics come from one fixed subset: the first ``test_rows``
     complete test rows by ``line_id``, persisted so every metric sees the

@@ -236,3 +236,10 @@ def test_write_table_modes(spark):
     assert catalog.write_table(df, name, "overwrite").count() == 2
     with pytest.raises(AnalysisException):
         catalog.scan_table(spark, "write_modes_db.missing")
+
+
+def test_spread_partitions_keeps_the_given_count_at_scale_and_fewer_on_small_inputs():
+    assert mdl.spread_partitions(154_000_000, 384, 8) == 384
+    assert mdl.spread_partitions(21_848, 384, 8) == 8
+    assert mdl.spread_partitions(2_000_000, 384, 8) == 40
+    assert mdl.spread_partitions(0, 384, 1) == 1
