@@ -117,7 +117,8 @@ def filter_by_label(spark: SparkSession, data_dir: str, value: int = 1) -> DataF
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lookup id, ``_c19`` of its first line (NULL included)."""
-    return click_features(typed_log(spark, data_dir, TRAIN)).select(L.LOOKUP_KEY, L.CATEGORICAL_FEATURE)
+    return feat.first_per_key(typed_log(spark, data_dir, TRAIN), [L.LOOKUP_KEY], L.LINE_ID,
+                              {L.CATEGORICAL_FEATURE: ident(L.CATEGORICAL_FEATURE)})
 
 
 def sum_of_firsts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def test_completeness_filters_reach_the_scan_and_lookups_become_inner_joins(spar
 
 def test_feature_scan_reads_only_the_columns_it_needs(spark, data_root):
     physical = _plan(click.first_per_key(spark, f"{data_root}/sf0.001"))
-    assert "ReadSchema: struct<line_id:bigint,_c8:string,_c9:string,_c17:string,_c19:string>" in physical
+    assert "ReadSchema: struct<line_id:bigint,_c17:string,_c19:string>" in physical
 
 
 def test_class_cap_has_no_single_partition_exchange(spark, data_root):
