@@ -128,29 +128,27 @@ def cast_failure_report(raw: DataFrame, columns: Sequence[str], table_name: str)
 def value_distribution(df: DataFrame, column: str, table_name: str) -> DataFrame:
     """Per value of ``column`` (NULL its own group): rows and share of the table's rows.
 
-    The total is the sum of the grouped counts, so the table is scanned
-    once; the grouping's shuffle is shared by both uses.
+    The total comes from a row count of the table, which a columnar source
+    answers without reading any column.
     """
     c = ident(column)
     return _sql(df, (
-        f"WITH g AS (SELECT {c} AS label, CAST(count(1) AS BIGINT) AS rows FROM {{df}} GROUP BY {c}) "
-        f"SELECT {sql_string(table_name)} AS table_name, label, rows, rows / (SELECT sum(rows) FROM g) AS fraction "
-        "FROM g"))
+        f"SELECT {sql_string(table_name)} AS table_name, {c} AS label, CAST(count(1) AS BIGINT) AS rows, "
+        f"count(1) / (SELECT count(1) FROM {{df}}) AS fraction FROM {{df}} GROUP BY {c}"))
 
 
 def top_keys(df: DataFrame, key: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent non-NULL keys (ties by key), with rank and share of all rows.
 
-    The share's denominator counts NULL keys too; it is the sum of the
-    per-key counts, so the table is scanned once. Counting is a partial
-    aggregation, and only ``n`` rows per task reach the final top-n step.
+    The share's denominator counts NULL keys too. Counting is a partial
+    aggregation; only ``n`` rows per task reach the final top-n step.
     """
     k = ident(key)
     return _sql(df, (
-        f"WITH c AS (SELECT {k}, CAST(count(1) AS BIGINT) AS rows FROM {{df}} GROUP BY {k}) "
         f"SELECT CAST(row_number() OVER (ORDER BY rows DESC, {k}) AS INT) AS rank, {k}, rows, "
-        f"rows / (SELECT sum(rows) FROM c) AS share FROM ("
-        f"SELECT {k}, rows FROM c WHERE {k} IS NOT NULL ORDER BY rows DESC, {k} LIMIT {int(n)})"))
+        f"rows / (SELECT count(1) FROM {{df}}) AS share FROM ("
+        f"SELECT {k}, CAST(count(1) AS BIGINT) AS rows FROM {{df}} WHERE {k} IS NOT NULL GROUP BY {k} "
+        f"ORDER BY rows DESC, {k} LIMIT {int(n)})"))
 
 
 def key_coverage(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
