@@ -24,6 +24,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from lakeml.functions import ident
+from lakeml.session import workspace
 
 LOG_LOSS_EPS = 1e-15
 
@@ -157,6 +158,7 @@ def roc_auc_from_summary(summary: DataFrame, n_ranges: int | None = None) -> flo
     come back to the driver; running totals inside a range are one task each.
     """
     spark = summary.sparkSession
+    workspace(spark)
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_score = _positive_negative_by_score(summary).where("score IS NOT NULL")
     ranged = spark.sql("SELECT score, pos, neg, spark_partition_id() AS _range FROM {b}",
