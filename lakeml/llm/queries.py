@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeml.llm.factor_dedup import parse_against_earlier
+from lakeml.llm.simhash import simhash_groups
+from lakeml.llm.source_mix import mix_sources
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +18,13 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what stays after passages of 13 or more words known from earlier documents are removed."""
     parsed = parse_against_earlier(documents(spark, data_dir), window=13)
     return parsed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its 4-word SimHash fingerprint and the group of documents within 4 bits of each other."""
+    return simhash_groups(documents(spark, data_dir), shingle=4, bits=4)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn, repeated 3 times at most."""
+    return mix_sources(documents(spark, data_dir), weights=(5, 2, 1), epochs=3.0)
