@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeml.llm.factor_dedup import parse_against_earlier
+from lakeml.llm.packing import pack
+from lakeml.llm.quality import judge
 from lakeml.llm.simhash import simhash_groups
 from lakeml.llm.source_mix import mix_sources
 
@@ -28,3 +32,13 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn, repeated 3 times at most."""
     return mix_sources(documents(spark, data_dir), weights=(5, 2, 1), epochs=3.0)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its quality measures, whether it fails a rule itself, and whether it is kept."""
+    return judge(documents(spark, data_dir), host="source").drop("host")
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4,096 tokens."""
+    return pack(documents(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", length=4096)
