@@ -60,10 +60,12 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 
-def complement(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that add up to ``gap``, longest first; ``left`` counts by length."""
-    if left[gap]:
+def complement(left: np.ndarray, gap: int, most: int) -> tuple[int, ...] | None:
+    """Up to ``most`` (3 at most) available lengths that add up to ``gap``, longest first; ``left`` counts by length."""
+    if left[gap] and most:
         return (gap,)
+    if most < 2:
+        return None
 
     def pair(total: int, top: int) -> tuple[int, int] | None:
         long = np.arange(min(top, total - 1), (total - 1) // 2, -1)
@@ -72,8 +74,8 @@ def complement(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
     if found := pair(gap, gap):
         return found
-    for first in (np.flatnonzero(left[:gap - 1])[::-1]).tolist():
-        if 3 * first < gap:
+    for first in np.flatnonzero(left[:gap - 1])[::-1].tolist():
+        if 3 * first < gap or most < 3:
             break
         left[first] -= 1
         found = pair(gap - first, first)
@@ -84,7 +86,15 @@ def complement(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
 
 def plan(counts: dict[int, int], length: int) -> list[tuple[tuple[int, ...], int]]:
-    """Fill sequences with pieces: (the lengths in a sequence, how many such sequences)."""
+    """Fill sequences with pieces: (the lengths in a sequence, how many such sequences).
+
+    Long complements use up short pieces that few documents can do without,
+    so the plan is also made with shorter ones, and the best is taken.
+    """
+    return min((filled(counts, length, most) for most in (3, 2, 1, 0)), key=lambda made: sum(n for _, n in made))
+
+
+def filled(counts: dict[int, int], length: int, most: int) -> list[tuple[tuple[int, ...], int]]:
     left = np.zeros(length + 1, np.int64)
     for size, n in counts.items():
         left[size] = n
@@ -93,7 +103,7 @@ def plan(counts: dict[int, int], length: int) -> list[tuple[tuple[int, ...], int
     for size in range(length - 1, 0, -1):
         while left[size]:
             left[size] -= 1
-            others = complement(left, length - size)
+            others = complement(left, length - size, most)
             left[size] += 1
             if not others:
                 break

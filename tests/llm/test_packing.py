@@ -33,7 +33,7 @@ def test_plan_uses_every_piece_once_and_fills_sequences(seed):
             used[size] += n
     assert used == counts
     total = sum(k * n for k, n in counts.items())
-    assert sum(n for _, n in made) <= -(-total // 256) + 1
+    assert sum(n for _, n in made) <= min(-(-total // 256) + 1, first_fit_decreasing(counts.elements(), 256))
 
 
 def test_plan_of_few_or_no_pieces():
