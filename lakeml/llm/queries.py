@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeml.llm.byte_repeats import remove_repeats
 from lakeml.llm.factor_dedup import parse_against_earlier
 from lakeml.llm.packing import pack
 from lakeml.llm.quality import judge
@@ -42,3 +43,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens."""
     return pack(documents(spark, data_dir), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", length=4096)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what stays after every byte of strings of 200 bytes that occur more than once is removed."""
+    cut = remove_repeats(documents(spark, data_dir), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
