@@ -44,12 +44,12 @@ def range_number(df: DataFrame, column: str, count: int) -> Column:
     return F.expr(f"if(`{column}` is null, {len(cuts)}, {member})")
 
 
-def in_blocks(docs: DataFrame, per_partition: int = 2) -> DataFrame:
-    """doc_id, text and the block number, as many blocks as shuffle partitions times ``per_partition``.
+def in_blocks(docs: DataFrame, per_partition: int = 2, *more: Column) -> DataFrame:
+    """doc_id, text, ``more`` and the block number, as many blocks as shuffle partitions times ``per_partition``.
 
     Set ``spark.sql.shuffle.partitions`` so that a partition's text is a few tens of MB.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
     blocks = shuffle_partitions(docs.sparkSession) * per_partition
     return docs.withColumn("block", range_number(docs, "doc_id", blocks).cast("int"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeml.llm.byte_repeats import remove_repeats
 from lakeml.llm.factor_dedup import parse_against_earlier
+from lakeml.llm.language_model import score_texts
 from lakeml.llm.packing import pack
 from lakeml.llm.quality import judge
 from lakeml.llm.simhash import simhash_groups
@@ -51,3 +52,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["length"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document; a fifth of the documents, chosen by id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(documents(spark, data_dir), held_out, order=6)
