@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeml.llm.byte_repeats import remove_repeats
+from lakeml.llm.embedding_groups import embedding_groups
 from lakeml.llm.factor_dedup import parse_against_earlier
 from lakeml.llm.language_model import score_texts
 from lakeml.llm.packing import pack
@@ -58,3 +59,8 @@ def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document; a fifth of the documents, chosen by id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_texts(documents(spark, data_dir), held_out, order=6)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector how many others of its label have a cosine of 0.98 or more with it, and its group over such links."""
+    return embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.98)
