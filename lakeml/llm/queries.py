@@ -11,6 +11,7 @@ from lakeml.llm.byte_repeats import remove_repeats
 from lakeml.llm.embedding_groups import embedding_groups
 from lakeml.llm.factor_dedup import parse_against_earlier
 from lakeml.llm.language_model import score_texts
+from lakeml.llm.main_text import extract_main_text
 from lakeml.llm.packing import pack
 from lakeml.llm.quality import judge
 from lakeml.llm.simhash import simhash_groups
@@ -64,3 +65,9 @@ def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector how many others of its label have a cosine of 0.98 or more with it, and its group over such links."""
     return embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.98)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    pages = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
