@@ -11,6 +11,7 @@ from lakeml.llm.byte_repeats import remove_repeats
 from lakeml.llm.embedding_groups import embedding_groups
 from lakeml.llm.factor_dedup import parse_against_earlier
 from lakeml.llm.language_model import score_texts
+from lakeml.llm.licenses import find_licenses
 from lakeml.llm.main_text import extract_main_text
 from lakeml.llm.packing import pack
 from lakeml.llm.quality import judge
@@ -71,3 +72,8 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what its site puts around it."""
     pages = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with the words in which it departs from the usual wording."""
+    return find_licenses(documents(spark, data_dir))
