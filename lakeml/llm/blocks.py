@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeml.llm.common import pack, pack_sorted, shuffle_partitions, unpack, unpack_sorted
+from lakeml.llm.common import pack, pack_sorted, unpack, unpack_sorted
 
 ASKED = "shard int, block int, round int, keys binary, vals binary"
 ANSWERED = "block int, shard int, round int, keys binary, vals binary"
 LAST_ID = np.iinfo(np.int64).max
+BLOCK_BYTES = 4_000_000
 
 
 def range_number(df: DataFrame, column: str, count: int) -> Column:
@@ -44,14 +45,16 @@ def range_number(df: DataFrame, column: str, count: int) -> Column:
     return F.expr(f"if(`{column}` is null, {len(cuts)}, {member})")
 
 
-def in_blocks(docs: DataFrame, per_partition: int = 2, *more: Column) -> DataFrame:
-    """doc_id, text, ``more`` and the block number, as many blocks as shuffle partitions times ``per_partition``.
+def in_blocks(docs: DataFrame, block_bytes: int, *more: Column) -> tuple[DataFrame, int]:
+    """doc_id, text, ``more`` and the block number; also the number of shards, a quarter of that of the blocks.
 
-    Set ``spark.sql.shuffle.partitions`` so that a partition's text is a few tens of MB.
+    Blocks hold about ``block_bytes`` of text. A task needs some 50 times
+    that in memory. Each block sends a row to each shard, so on a corpus of
+    many terabytes larger blocks, on executors to match, save small rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
-    blocks = shuffle_partitions(docs.sparkSession) * per_partition
-    return docs.withColumn("block", range_number(docs, "doc_id", blocks).cast("int"))
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    return docs.withColumn("block", range_number(docs, "doc_id", blocks).cast("int")), blocks // 4 + 1
 
 
 def ordered(table: pa.Table) -> tuple[np.ndarray, pa.Table]:

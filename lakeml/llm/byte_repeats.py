@@ -152,7 +152,7 @@ def flags_to_spans(found: Scan, sure: np.ndarray, single: np.ndarray, offsets: n
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, block_bytes: int = b.BLOCK_BYTES) -> DataFrame:
     """Cut from each text every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Reads doc_id and text as UTF-8; a NULL text is empty. Strings don't cross
@@ -164,8 +164,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if not 4 * GRAM + STEP <= length <= 8 * GRAM - STEP:
         raise ValueError("length must be from 160 to 224")
-    blocked = b.in_blocks(docs, per_partition=4)
-    shards = b.shuffle_partitions(docs.sparkSession)
+    blocked, shards = b.in_blocks(docs, block_bytes)
 
     def scanned(table: pa.Table):
         ids, table = b.ordered(table)

@@ -65,7 +65,7 @@ def runs(refs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[found], end[found]
 
 
-def parse_against_earlier(docs: DataFrame, window: int = 13) -> DataFrame:
+def parse_against_earlier(docs: DataFrame, window: int = 13, block_bytes: int = b.BLOCK_BYTES) -> DataFrame:
     """Parse each document (doc_id, text; other columns are ignored) against all earlier ones.
 
     Returns per row doc_id, n_words, the number of words covered by factors of
@@ -74,8 +74,7 @@ def parse_against_earlier(docs: DataFrame, window: int = 13) -> DataFrame:
     has no words. Rows with the same doc_id are no reference for
     each other. Rows without a doc_id come after all others.
     """
-    blocked = b.in_blocks(docs)
-    shards = b.shuffle_partitions(docs.sparkSession)
+    blocked, shards = b.in_blocks(docs, block_bytes)
 
     def hashed(table: pa.Table):
         ids, table = b.ordered(table)

@@ -89,7 +89,7 @@ def counted(values: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys, np.bincount(of, train, len(keys)).astype(np.uint64)
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 5) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 6, block_bytes: int = b.BLOCK_BYTES) -> DataFrame:
     """The log10 probability of each text (doc_id, text) under a model of all texts that aren't held out.
 
     A text is its words (letters A-Z as a-z) joined by single spaces, and an
@@ -101,8 +101,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 5) -> DataFrame:
     (tokens that training has), train_tokens, base_score (word frequencies
     with half a count added) and score.
     """
-    blocked = b.in_blocks(docs, 4, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    shards = b.shuffle_partitions(docs.sparkSession)
+    blocked, shards = b.in_blocks(docs, block_bytes, F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
     def read(table: pa.Table):
         """Per text its words and bytes; the distinct strings and words with their training counts."""

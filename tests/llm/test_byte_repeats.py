@@ -39,7 +39,7 @@ def test_removes_what_a_full_comparison_removes(spark, seed):
         docs.append((i * 3, "".join(parts)))
     docs += [(900, None), (901, ""), (902, "a" * 700), (903, "q" * 201), (904, "r" * 200), (905, "é" * 110)]
     df = spark.createDataFrame([(*d, 1, "x") for d in docs], "doc_id bigint, text string, block int, spans string")
-    assert found(remove_repeats(df, 200)) == expected(docs, 200)
+    assert found(remove_repeats(df, 200, block_bytes=2000)) == expected(docs, 200)
 
 
 def test_repeated_rows_are_copies_of_each_other(spark):

@@ -37,13 +37,13 @@ def test_removes_what_a_full_comparison_removes(spark, seed):
     docs = [(i * 7, "\n".join(rng.choice(passages) for _ in range(rng.randint(0, 6)))) for i in range(60)]
     docs += [(5000, None), (5001, ""), (5002, "\x1c a b \t"), (5003, passages[0] * 200)]
     df = spark.createDataFrame([(i, t, 1, 2, "x") for i, t in docs], "doc_id bigint, text string, block int, round int, keys string")
-    assert found(parse_against_earlier(df, 5)) == expected(docs, 5)
+    assert found(parse_against_earlier(df, 5, block_bytes=300)) == expected(docs, 5)
 
 
 def test_rows_with_one_id_do_not_remove_each_other(spark):
     text = " ".join("abcdefgh")
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id bigint, text string")
-    assert found(parse_against_earlier(df, 5)) == [(1, 8, 0, text), (1, 8, 0, text), (2, 8, 8, "")]
+    assert found(parse_against_earlier(df, 5, block_bytes=300)) == [(1, 8, 0, text), (1, 8, 0, text), (2, 8, 8, "")]
 
 
 def test_a_factor_runs_over_the_whole_copied_passage(spark):

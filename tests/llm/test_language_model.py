@@ -54,7 +54,7 @@ def test_scores_equal_a_plain_model(spark, order):
     counts = Counter(w for i, (ws, _) in texts.items() if i not in held for w in (*ws, b"\n"))
     total, distinct = sum(counts.values()), len(counts)
     df = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, score int")
-    got = {r["doc_id"]: r for r in score_texts(df, F.col("doc_id").isin(held), order).collect()}
+    got = {r["doc_id"]: r for r in score_texts(df, F.col("doc_id").isin(held), order, block_bytes=700).collect()}
     assert len(got) == len(docs)
     for i, (words, text) in texts.items():
         r, tokens = got[i], [*words, b"\n"]
