@@ -25,19 +25,26 @@ from tokenizers import Tokenizer
 from lakeml.llm.common import saved, shuffle_partitions, slices
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+#: A task forgets its encoded words when it has more than these, some 200 MB.
+KNOWN_WORDS = 1_000_000
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[np.ndarray]:
-    """Each text's token ids. The tokenizer drops white space, so each distinct word is encoded once."""
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
+    """Each text's token ids. The tokenizer drops white space, so each new word is encoded once and kept in ``known``."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = lists.flatten().dictionary_encode()
-    known, ids = coded.dictionary.to_pylist(), []
-    for at in range(0, len(known), 10000):
-        ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(known[at:at + 10000], add_special_tokens=False)]
-    at, offsets = coded.indices.to_numpy(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
+    words = coded.dictionary.to_pylist()
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [w for w in words if w not in known]
+    for at in range(0, len(new), 10000):
+        part = new[at:at + 10000]
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+    ids = [known[w] for w in words]
+    at, offsets = coded.indices.to_pylist(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
     for a, b in zip(offsets, offsets[1:]):
-        yield np.concatenate([ids[i] for i in at[a:b]]) if b > a else np.empty(0, np.uint32)
+        yield np.frombuffer(b"".join([ids[i] for i in at[a:b]]), "<u4")
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFrame:
@@ -45,10 +52,10 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_file(tokenizer)
+        model, known = Tokenizer.from_file(tokenizer), {}
         for batch in (s for b in batches for s in slices(b, "text")):
             found = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), model)):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), model, known)):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
                 for i, at in enumerate(range(0, len(ids), length)):
                     part = ids[at:at + length]
