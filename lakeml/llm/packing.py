@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,17 @@ from tokenizers import Tokenizer
 from lakeml.llm.common import saved, shuffle_partitions, slices
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-#: A task forgets its encoded words when it has more than these, some 200 MB.
+#: A worker forgets its encoded words when it has more than these, some 200 MB.
 KNOWN_WORDS = 1_000_000
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 
+@cache
+def loaded(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the words encoded so far; a Python worker keeps both for its later tasks."""
+    return Tokenizer.from_file(path), {}
+
+
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
     """Each text's token ids. The tokenizer drops white space, so each new word is encoded once and kept in ``known``."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -52,7 +59,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, known = Tokenizer.from_file(tokenizer), {}
+        model, known = loaded(tokenizer)
         for batch in (s for b in batches for s in slices(b, "text")):
             found = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), model, known)):
