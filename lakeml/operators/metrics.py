@@ -108,10 +108,11 @@ def classification_metrics(df: DataFrame, label: str, prediction: str, classes:
 # ---------------------------------------------------------------- log loss
 
 def log_loss_from_summary(summary: DataFrame, eps: float = LOG_LOSS_EPS) -> float:
-    """Mean of -ln(q), q = p for label 1 and 1 - p for label 0, p clipped to [eps, 1 - eps]."""
+    """Mean of -ln(q), q = p for label 1 and 1 - p for label 0, p clipped to [eps, 1 - eps]; rows without a score don't count."""
     p = f"least(greatest(score, {eps!r}D), {1 - eps!r}D)"
     row = summary.sparkSession.sql(
-        f"SELECT sum(-ln(CASE WHEN label = 1 THEN {p} ELSE 1 - {p} END) * rows) AS s, sum(rows) AS n FROM {{s}}",
+        f"SELECT sum(-ln(CASE WHEN label = 1 THEN {p} ELSE 1 - {p} END) * rows) AS s, sum(rows) AS n FROM {{s}} "
+        "WHERE score IS NOT NULL",
         s=summary).first()
     return float(row["s"]) / row["n"] if row["n"] else float("nan")
 

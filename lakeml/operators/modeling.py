@@ -55,11 +55,16 @@ def category_indexer(spec: FeatureSpec) -> StringIndexer:
 
 
 def feature_assembler(spec: FeatureSpec, output: str = "features") -> VectorAssembler:
-    """Numbers first, then category indices; a NULL number is an error naming nothing silently."""
+    """Numbers first, then category indices; a NULL number is an error (``checked_numbers`` names its column)."""
     return VectorAssembler(inputCols=list(spec.numeric) + spec.index_columns, outputCol=output,
                            handleInvalid="error")
 
 
+def checked_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows; reading a NULL in one of ``columns`` is an error that names the column."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.raise_error(F.lit(f"numeric input {c} is NULL"))) for c in columns})
+
+
 def vocabulary_sizes(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Exact distinct non-NULL values per column (one small row per column reaches the driver)."""
     return {r["column_name"]: int(r["distinct_values"]) for r in distinct_counts(df, columns).collect()}
@@ -143,19 +148,6 @@ def fit_persisted(estimator, df: DataFrame, params=None):
         df.unpersist()
 
 
-def spread_partitions(rows: int, most: int, least: int, rows_per_partition: int = 50_000) -> int:
-    """How many partitions to spread ``rows`` over before a fit: at most ``most``.
-
-    Each partition should carry at least ``rows_per_partition`` rows (a
-    tree fit makes one task per partition on every level, so nearly empty
-    partitions cost scheduling time and nothing else), but never fewer
-    partitions than ``least`` (the cluster's parallelism). At 20M rows and
-    more, ``most`` = 384 is used as given.
-    """
-    wanted = -(-rows // rows_per_partition)
-    return max(1, min(most, max(least, wanted)))
-
-
 def stable_partitions(df: DataFrame, n: int, row_id: str) -> DataFrame:
     """Hash rows by id into ``n`` partitions, sorted by id inside each one.
 

@@ -35,8 +35,7 @@ def _fit_stages(train: DataFrame, partitions: int | None = None) -> PipelineMode
     Bins are the largest fitted vocabulary + 1 (at least 32).
     """
     if partitions:
-        n = mdl.spread_partitions(train.count(), partitions, train.sparkSession.sparkContext.defaultParallelism)
-        train = mdl.stable_partitions(train, n, L.LINE_ID)
+        train = mdl.stable_partitions(train, partitions, L.LINE_ID)
     return mdl.fit_tree_unit(SPEC, lambda bins: mdl.random_forest(SPEC, bins, SEED), train)
 
 
@@ -108,7 +107,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete test rows' feature vectors: 9 numbers then 12 indices, as an array."""
     train, test = _sets(spark, data_dir)
     indexer = mdl.category_indexer(SPEC).fit(train)
-    out = mdl.feature_assembler(SPEC).transform(indexer.transform(test))
+    out = mdl.feature_assembler(SPEC).transform(mdl.checked_numbers(indexer.transform(test), SPEC.numeric))
     return out.select(L.LINE_ID, vector_to_array(F.col("features")).alias("features"))
 
 
@@ -399,21 +398,21 @@ def score_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_and_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, lookups: list,
-                     cap: int = 14_000_000, partitions: int = 384, test_rows: int = 140_000) -> dict:
-    """Cap classes, spread over up to ``partitions``, fit, evaluate on a fixed test subset, save with lookups.
+                     cap: int = 14_000_000, partitions: int = 384, test_rows: int | None = 140_000,
+                     other_cap: int | None = None) -> dict:
+    """Cap classes, spread over ``partitions``, fit, evaluate on a fixed test subset, save with lookups.
 
-    Rows are hash-spread by ``line_id`` over ``partitions`` partitions, or
-    fewer when that would leave under 50,000 rows per partition (see
-    ``spread_partitions``).
+    ``cap`` bounds the clicks, and the other rows too unless ``other_cap``
+    is given. Rows are hash-spread by ``line_id``.
 
     Test metrics come from one fixed subset: the first ``test_rows``
-    complete test rows by ``line_id``, persisted so every metric sees the
-    same rows.
+    complete test rows by ``line_id`` (None: all of them), persisted so
+    every metric sees the same rows.
     """
-    train = samp.class_capped_sample(train, L.LABEL, {1: cap, 0: cap}, L.LINE_ID, SEED)
+    train = samp.class_capped_sample(train, L.LABEL, {1: cap, 0: cap if other_cap is None else other_cap}, L.LINE_ID, SEED)
     model = _fit_stages(train, partitions)
     bins = _bins_of(model)
-    test = samp.take_ordered(test, test_rows, L.LINE_ID)
+    test = test if test_rows is None else samp.take_ordered(test, test_rows, L.LINE_ID)
     scored = mdl.with_click_probability(model.transform(test)).persist()
     try:
         report = met.evaluation_report(scored, L.LABEL, "click_probability", "prediction")

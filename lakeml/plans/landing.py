@@ -13,7 +13,7 @@ from lakeml.functions import ident
 from lakeml.plans import click
 from lakeml.plans import layout as L
 from lakeml.session import fresh_name
-from lakeml.sources.catalog import ensure_database, scan_table, write_table
+from lakeml.sources.catalog import ensure_database, refuse_existing, scan_table, write_table
 from lakeml.sources.delimited import read_csv_with_header, read_tsv
 from lakeml.sources.feature_store import FeatureTableError, create_feature_table
 
@@ -32,6 +32,7 @@ def new_database(spark: SparkSession, prefix: str = "clicks") -> str:
 def land_click_folders(spark: SparkSession, train_folder: str, test_folder: str, database: str,
                        mode: str | None = None) -> DataFrame:
     """Land both tab-separated impression folders as all-text raw tables (40 positional fields)."""
+    refuse_existing(spark, [f"{database}.{t}" for t in (RAW_TRAIN, RAW_TEST)], mode)
     write_table(read_tsv(spark, test_folder, len(L.FIELDS)), f"{database}.{RAW_TEST}", mode)
     return write_table(read_tsv(spark, train_folder, len(L.FIELDS)), f"{database}.{RAW_TRAIN}", mode)
 
@@ -39,6 +40,7 @@ def land_click_folders(spark: SparkSession, train_folder: str, test_folder: str,
 def land_taxi_paths(spark: SparkSession, train_path: str, test_path: str, database: str,
                     mode: str | None = None) -> DataFrame:
     """Land the gzip CSV taxi files (header included) as all-text raw tables."""
+    refuse_existing(spark, [f"{database}.{t}" for t in (TAXI_TRAIN, TAXI_TEST)], mode)
     write_table(read_csv_with_header(spark, test_path), f"{database}.{TAXI_TEST}", mode)
     return write_table(read_csv_with_header(spark, train_path), f"{database}.{TAXI_TRAIN}", mode)
 

@@ -44,6 +44,13 @@ def write_table(df: DataFrame, name: str, mode: str | None = None, fmt: str = "p
     return df.sparkSession.table(name)
 
 
+def refuse_existing(spark: SparkSession, names: list[str], mode: str | None) -> None:
+    """Fail before a job writes the first of several tables if one of them exists and no mode says what to do."""
+    found = [n for n in names if mode is None and spark.catalog.tableExists(n)]
+    if found:
+        raise ValueError(f"tables exist already: {', '.join(found)}")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a saved table by its two- or three-part name; unknown names fail."""
     split_table_name(name)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeml.operators.features import FeatureLookup
@@ -86,13 +87,20 @@ def stages(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.sql("SELECT version, max_by(stage, at) AS stage FROM {log} GROUP BY version", log=log)
 
 
+def _known_stages(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """Stage by version; none before the first entry. Any other read error is the caller's to see."""
+    try:
+        log = stages(spark, root, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {int(r["version"]): r["stage"] for r in log.collect()}
+
+
 def promote(spark: SparkSession, root: str, name: str, version: int) -> None:
     """Mark ``version`` Production and archive versions that were Production before."""
-    try:
-        current = [r["version"] for r in stages(spark, root, name).where("stage = 'Production'").collect()]
-    except Exception:
-        current = []
-    for v in current:
+    for v in [v for v, at in _known_stages(spark, root, name).items() if at == "Production"]:
         if v != version:
             set_stage(spark, root, name, v, "Archived")
     set_stage(spark, root, name, version, "Production")
@@ -106,8 +114,4 @@ def production_version(spark: SparkSession, root: str, name: str) -> int:
 
 
 def next_version(spark: SparkSession, root: str, name: str) -> int:
-    try:
-        r = stages(spark, root, name).selectExpr("max(version)").first()[0]
-    except Exception:
-        r = None
-    return 1 if r is None else int(r) + 1
+    return max(_known_stages(spark, root, name), default=0) + 1

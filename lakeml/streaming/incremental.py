@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeml.functions import ident, sql_string
+from lakeml.functions import ident
+from lakeml.session import workspace
 
 BATCH_COLUMN = "_batch"
 
@@ -44,7 +45,7 @@ def land_next_files(
     files = spark.sql(f"SELECT {fcol} AS f, min({ocol}) AS t FROM {{s}} GROUP BY {fcol}", s=source)
     done = _read_or_none(spark, progress_path)
     if done is not None:
-        files = spark.sql("SELECT f, t FROM {a} WHERE f NOT IN (SELECT f FROM {d})", a=files, d=done)
+        files = spark.sql("SELECT f, t FROM {a} LEFT ANTI JOIN {d} USING (f)", a=files, d=done)
         last = done.selectExpr(f"max({BATCH_COLUMN})").first()[0]
         batch = 0 if last is None else int(last) + 1
     else:
@@ -52,18 +53,22 @@ def land_next_files(
     ordered = files.orderBy("t", "f")
     if max_files is not None:
         ordered = ordered.limit(int(max_files))
-    picked = [r["f"] for r in ordered.collect()]
-    if not picked:
+    workspace(spark)
+    picked = ordered.selectExpr("f", f"{batch} AS {BATCH_COLUMN}").checkpoint()  # the choice must not change below
+    count = picked.count()
+    if not count:
         return 0
-    names = ", ".join(sql_string(f) for f in picked)
-    lines = spark.sql(f"SELECT * FROM {{s}} WHERE {fcol} IN ({names})", s=source)
+    lines = spark.sql(f"SELECT s.* FROM {{s}} s LEFT SEMI JOIN {{p}} p ON s.{fcol} = p.f", s=source, p=picked)
     out = transform(lines)
     out = spark.sql(f"SELECT *, {batch} AS {BATCH_COLUMN} FROM {{o}}", o=out)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN).parquet(target_path))
-    record = spark.createDataFrame([(f, batch) for f in picked], f"f string, {BATCH_COLUMN} int")
-    record.coalesce(1).write.mode("append").parquet(progress_path)
-    return len(picked)
+    _record(picked, progress_path)
+    return count
+
+
+def _record(picked: DataFrame, progress_path: str) -> None:
+    picked.write.mode("append").parquet(progress_path)
 
 
 def read_landed(spark: SparkSession, target_path: str) -> DataFrame:

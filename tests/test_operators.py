@@ -238,8 +238,55 @@ def test_write_table_modes(spark):
         catalog.scan_table(spark, "write_modes_db.missing")
 
 
-def test_spread_partitions_keeps_the_given_count_at_scale_and_fewer_on_small_inputs():
-    assert mdl.spread_partitions(154_000_000, 384, 8) == 384
-    assert mdl.spread_partitions(21_848, 384, 8) == 8
-    assert mdl.spread_partitions(2_000_000, 384, 8) == 40
-    assert mdl.spread_partitions(0, 384, 1) == 1
+@pytest.mark.parametrize("n", [2, 10])
+def test_take_ordered_returns_rows_in_order(spark, n):
+    df = spark.createDataFrame([(3,), (1,), (2,)], "id int").repartition(3)
+    assert [r[0] for r in samp.take_ordered(df, n, "id").collect()] == [1, 2, 3][:n]
+
+
+def test_log_loss_leaves_out_rows_without_a_score(spark):
+    df = spark.createDataFrame([(1, 0.5), (0, 0.5), (1, None)], "label int, p double")
+    assert met.log_loss(df, "label", "p") == pytest.approx(math.log(2))
+
+
+def test_a_null_number_names_its_column(spark):
+    df = spark.createDataFrame([(1, None)], "a int, b int")
+    with pytest.raises(Exception, match="numeric input b is NULL"):
+        mdl.checked_numbers(df, ["a", "b"]).collect()
+
+
+def test_training_rows_are_spread_over_the_given_partitions(spark):
+    assert mdl.stable_partitions(spark.range(50), 384, "id").rdd.getNumPartitions() == 384
+
+
+def test_several_tables_are_checked_before_the_first_is_written(spark):
+    from lakeml.plans import landing
+    database = landing.new_database(spark)
+    catalog.write_table(spark.range(1), f"{database}.{landing.RAW_TRAIN}")
+    with pytest.raises(ValueError, match=landing.RAW_TRAIN):
+        landing.land_click_folders(spark, "unread", "unread", database)
+    assert not spark.catalog.tableExists(f"{database}.{landing.RAW_TEST}")
+
+
+def test_promotion_leaves_one_production_version_and_shows_read_errors(spark, scratch):
+    from lakeml.sources import model_store as store
+    assert store.next_version(spark, scratch, "m") == 1
+    store.promote(spark, scratch, "m", 1)
+    store.promote(spark, scratch, "m", 2)
+    assert {r["version"]: r["stage"] for r in store.stages(spark, scratch, "m").collect()} == {1: "Archived", 2: "Production"}
+    spark.range(1).write.mode("overwrite").parquet(store._registry_path(scratch, "m"))
+    with pytest.raises(AnalysisException):
+        store.promote(spark, scratch, "m", 3)
+
+
+def test_landing_stopped_before_it_records_its_files_repeats_them(spark, scratch, monkeypatch):
+    from lakeml.streaming import incremental as inc
+    lines = spark.createDataFrame([(i, f"f{i % 5}", i % 5) for i in range(20)], "id int, src_file string, landed_at int")
+    land = lambda most: inc.land_next_files(spark, lines, lambda x: x, f"{scratch}/out", f"{scratch}/done", max_files=most)
+    assert land(2) == 2
+    with monkeypatch.context() as m:
+        m.setattr(inc, "_record", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            land(2)
+    assert land(None) == 3 and land(None) == 0
+    assert sorted(r["id"] for r in inc.read_landed(spark, f"{scratch}/out").collect()) == list(range(20))
