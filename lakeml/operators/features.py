@@ -85,8 +85,9 @@ def feature_lookup(base: DataFrame, features: DataFrame, keys: Sequence[str]) ->
     repeated, and a NULL or unknown key gives NULL features. Base columns
     keep their order; features follow. No broadcast is forced: a feature
     table grows with the number of keys, so adaptive execution picks a
-    broadcast only after measuring it, and splits a hot key's partition
-    otherwise.
+    broadcast only after measuring it. It splits a hot key's partition
+    otherwise, if ``features`` is read from files and this is the plan's
+    only join by that key.
     """
     keys = list(keys)
     names = [c for c in features.columns if c not in keys]

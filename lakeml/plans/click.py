@@ -17,6 +17,7 @@ from lakeml.operators import features as feat
 from lakeml.operators import profiling as prof
 from lakeml.operators import sampling as samp
 from lakeml.plans import layout as L
+from lakeml.session import saved
 
 TRAIN = "ad_train"
 TEST = "ad_test"
@@ -54,20 +55,19 @@ def click_features(typed_train: DataFrame) -> DataFrame:
     )
 
 
-def feature_lookups(features: DataFrame | None = None, categorical_table: str | None = None,
-                    numeric_table: str | None = None) -> list[feat.FeatureLookup]:
-    """The model's two lookups by ``_c17``: ``_c19`` then ``_c89``.
+def saved_features(typed_train: DataFrame) -> DataFrame:
+    """``click_features``, computed once and read from files.
 
-    Either from an in-plan feature DataFrame (one lookup bringing both
-    columns) or from the two saved feature tables.
+    One key can hold a tenth of the log. Adaptive execution splits such a
+    key when the log is joined once to files, but not when the features are
+    aggregated in the same plan, nor across two such joins.
     """
-    if features is not None:
-        # Both features come from one in-plan aggregate: one join brings both.
-        return [feat.FeatureLookup(features, (L.LOOKUP_KEY,), (L.CATEGORICAL_FEATURE, L.NUMERIC_FEATURE))]
-    return [
-        feat.FeatureLookup(categorical_table, (L.LOOKUP_KEY,)),
-        feat.FeatureLookup(numeric_table, (L.LOOKUP_KEY,)),
-    ]
+    return saved(click_features(typed_train), "features")
+
+
+def feature_lookups(features: DataFrame | str) -> list[feat.FeatureLookup]:
+    """The lookup by ``_c17`` that brings ``_c19`` and ``_c89`` with one join, from saved features or a table's name."""
+    return [feat.FeatureLookup(features, (L.LOOKUP_KEY,), (L.CATEGORICAL_FEATURE, L.NUMERIC_FEATURE))]
 
 
 def prune(typed: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def complete_set(typed: DataFrame, lookups: list[feat.FeatureLookup]) -> DataFra
 def complete_train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Complete training and test sets, both enriched from the training log's features."""
     train = typed_log(spark, data_dir, TRAIN)
-    lookups = feature_lookups(click_features(train))
+    lookups = feature_lookups(saved_features(train))
     return complete_set(train, lookups), complete_set(typed_log(spark, data_dir, TEST), lookups)
 
 
@@ -133,7 +133,7 @@ def click_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned typed test rows with ``_c89`` looked up by exact ``_c17``; no row lost."""
-    features = click_features(typed_log(spark, data_dir, TRAIN))
+    features = saved_features(typed_log(spark, data_dir, TRAIN))
     base = prune(typed_log(spark, data_dir, TEST))
     return feat.feature_lookup(base, features.select(L.LOOKUP_KEY, L.NUMERIC_FEATURE), [L.LOOKUP_KEY])
 
@@ -141,12 +141,13 @@ def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned typed training rows with both lookups applied; misses give NULL, nothing dropped."""
     train = typed_log(spark, data_dir, TRAIN)
-    return enriched_set(train, feature_lookups(click_features(train)))
+    return enriched_set(train, feature_lookups(saved_features(train)))
 
 
 def complete_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete (pruned, enriched, no NULL) training rows."""
-    return complete_train_test(spark, data_dir)[0]
+    train = typed_log(spark, data_dir, TRAIN)
+    return complete_set(train, feature_lookups(saved_features(train)))
 
 
 def complete_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def complete_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class of the complete training set: rows, distinct lookup ids, total ``_c89``."""
-    train, _ = complete_train_test(spark, data_dir)
+    train = complete_training_set(spark, data_dir)
     return spark.sql(
         f"SELECT {ident(L.LABEL)} AS label, CAST(count(1) AS BIGINT) AS rows, "
         f"CAST(count(DISTINCT {ident(L.LOOKUP_KEY)}) AS BIGINT) AS distinct_keys, "
@@ -215,7 +216,7 @@ def lookup_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test lines whose lookup id has features."""
-    keys = click_features(typed_log(spark, data_dir, TRAIN)).select(L.LOOKUP_KEY)
+    keys = saved_features(typed_log(spark, data_dir, TRAIN)).select(L.LOOKUP_KEY)
     return prof.key_coverage(typed_log(spark, data_dir, TEST), keys, L.LOOKUP_KEY)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import time
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -20,9 +21,9 @@ from lakeml.operators import metrics as met
 from lakeml.operators import modeling as mdl
 from lakeml.operators import sampling as samp
 from lakeml.operators.features import create_training_set
-from lakeml.plans import click
+from lakeml.plans import click, landing
 from lakeml.plans import layout as L
-from lakeml.session import fresh_path
+from lakeml.session import fresh_path, saved
 from lakeml.sources import model_store as store
 
 SEED = 42
@@ -72,17 +73,27 @@ def _probabilities(model: PipelineModel, test: DataFrame) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per categorical input: every training value with its rows and frequency-rank index.
 
-    Counted and ranked in Spark: (column, value) pairs are pre-aggregated per
-    task, and each column's vocabulary is ranked in its own task.
+    A vocabulary can grow with the log, so no column is ranked in one task:
+    the counted values are sorted into ranges, each range is ranked by
+    itself, and the values in earlier ranges are added.
     """
     train = click.complete_training_set(spark, data_dir)
     stack = ", ".join(f"{sql_string(c)}, CAST({ident(c)} AS STRING)" for c in SPEC.categorical)
-    return spark.sql(
-        "SELECT column_name, value, rows, CAST(row_number() OVER (PARTITION BY column_name "
-        "ORDER BY rows DESC, value) - 1 AS INT) AS idx FROM ("
+    counted = spark.sql(
         "SELECT column_name, value, CAST(count(1) AS BIGINT) AS rows FROM ("
         f"SELECT stack({len(SPEC.categorical)}, {stack}) AS (column_name, value) FROM {{t}}) "
-        "WHERE value IS NOT NULL GROUP BY column_name, value)", t=train)
+        "WHERE value IS NOT NULL GROUP BY column_name, value", t=train)
+    ranges = saved(counted.repartitionByRange("column_name", F.desc("rows"), "value")
+                   .withColumn("part", F.spark_partition_id()), "vocabulary")
+    return spark.sql("""
+        WITH ahead AS (
+          SELECT column_name, part, sum(n) OVER (PARTITION BY column_name ORDER BY part) - n AS before
+          FROM (SELECT column_name, part, count(1) AS n FROM {r} GROUP BY column_name, part)
+        ), ranked AS (
+          SELECT *, row_number() OVER (PARTITION BY column_name, part ORDER BY rows DESC, value) - 1 AS own FROM {r}
+        )
+        SELECT column_name, value, rows, CAST(before + own AS INT) AS idx FROM ranked JOIN ahead USING (column_name, part)
+        """, r=ranges)
 
 
 def max_bins_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,40 +207,42 @@ def _capped(spark: SparkSession, data_dir: str, cap: int = 50_000) -> DataFrame:
                                                  {1: cap, 0: cap}, L.LINE_ID, SEED))
 
 
+@dataclass(frozen=True)
+class ForestSearch:
+    """Scores per (setting, fold), each setting's mean AUC, the best setting and its model fitted on all rows."""
+
+    scores: list[dict]
+    means: list[float]
+    best: dict
+    model: PipelineModel
+
+
+def search_forests(sample: DataFrame, settings: list[dict], folds: int = 2, min_bins: int = 10_000) -> ForestSearch:
+    """Cross-validate forest ``settings`` by AUC and refit the best on the whole sample; a tie goes to the first."""
+    scores = cross_validate(sample, settings, folds, min_bins)
+    means = [sum(r["auc"] for r in scores if s.items() <= r.items()) / folds for s in settings]
+    best = settings[means.index(max(means))]
+    model = mdl.fit_tree_unit(SPEC, lambda bins: _forest_for(best, bins), sample, min_bins)
+    return ForestSearch(scores, means, best, model)
+
+
+TREE_COUNTS = ({"num_trees": 5}, {"num_trees": 3})
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """2-fold validation AUC of forests with 5 and 3 trees on the class-capped sample.
 
-    The best setting (mean AUC; a tie goes to the first) is refitted on the
-    whole sample.
+    ``search_forests`` returns the refitted best model beside these scores.
     """
-    sample = _capped(spark, data_dir)
-    grid = [{"num_trees": 5}, {"num_trees": 3}]
-    res = cross_validate(sample, grid)
-    best = _best_setting(res, grid)
-    mdl.fit_tree_unit(SPEC, lambda bins: _forest_for(best, bins), sample, 10_000)
-    rows = [(r["num_trees"], r["fold"], r["auc"]) for r in res]
-    return spark.createDataFrame(rows, "num_trees int, fold int, auc double")
-
-
-def _best_setting(results: list[dict], grid: list[dict]) -> dict:
-    def mean_auc(s):
-        vals = [r["auc"] for r in results if all(r.get(k) == v for k, v in s.items())]
-        return sum(vals) / len(vals)
-    scores = [mean_auc(s) for s in grid]
-    return grid[max(range(len(grid)), key=lambda i: (scores[i], -i))]
+    found = search_forests(_capped(spark, data_dir), list(TREE_COUNTS))
+    return spark.createDataFrame([(r["num_trees"], r["fold"], r["auc"]) for r in found.scores],
+                                 "num_trees int, fold int, auc double")
 
 
 def tune_click_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 2-fold AUC per tree count (5, 3) with the best marked, best refitted."""
-    sample = _capped(spark, data_dir)
-    grid = [{"num_trees": 5}, {"num_trees": 3}]
-    res = cross_validate(sample, grid)
-    best = _best_setting(res, grid)
-    mdl.fit_tree_unit(SPEC, lambda bins: _forest_for(best, bins), sample, 10_000)
-    rows = []
-    for s in grid:
-        vals = [r["auc"] for r in res if r["num_trees"] == s["num_trees"]]
-        rows.append((s["num_trees"], sum(vals) / len(vals), s is best))
+    found = search_forests(_capped(spark, data_dir), list(TREE_COUNTS))
+    rows = [(s["num_trees"], auc, s == found.best) for s, auc in zip(TREE_COUNTS, found.means)]
     return spark.createDataFrame(rows, "num_trees int, auc double, is_best boolean")
 
 
@@ -239,17 +252,11 @@ def random_search_cv(spark: SparkSession, data_dir: str, trials: int = 4, seed:
     The space: trees 3-20, depth 3-6, row subsampling 0.6-1.0. One row per
     tried setting with its mean 2-fold AUC; the best is refitted.
     """
-    rng = random.Random(seed)
     space = [{"num_trees": t, "max_depth": d, "subsampling_rate": r}
              for t in (3, 5, 10, 20) for d in (3, 4, 5, 6) for r in (0.6, 0.8, 1.0)]
-    tried = rng.sample(space, trials)
-    sample = _capped(spark, data_dir)
-    res = cross_validate(sample, tried)
-    best = _best_setting(res, tried)
-    rows = []
-    for i, s in enumerate(tried):
-        vals = [r["auc"] for r in res if all(r.get(k) == v for k, v in s.items())]
-        rows.append((i, s["num_trees"], s["max_depth"], s["subsampling_rate"], sum(vals) / len(vals), s is best))
+    tried = random.Random(seed).sample(space, trials)
+    found = search_forests(_capped(spark, data_dir), tried)
+    rows = [(i, *s.values(), auc, s == found.best) for i, (s, auc) in enumerate(zip(tried, found.means))]
     return spark.createDataFrame(
         rows, "trial int, num_trees int, max_depth int, subsampling_rate double, auc double, is_best boolean")
 
@@ -312,18 +319,9 @@ MODEL_NAME = "click_model"
 
 
 def publish_click_features(spark: SparkSession, typed_train: DataFrame, database: str) -> list:
-    """Register both feature tables in ``database`` and return lookups that name them."""
-    from lakeml.sources.feature_store import create_feature_table
-
-    features = click.click_features(typed_train)
-    names = {}
-    for feature in (L.CATEGORICAL_FEATURE, L.NUMERIC_FEATURE):
-        name = f"{database}.click_features{feature}"
-        create_feature_table(spark, name, features.select(L.LOOKUP_KEY, feature), [L.LOOKUP_KEY],
-                             L.FEATURE_TABLE_DESCRIPTIONS[feature], L.FEATURE_TABLE_TAGS)
-        names[feature] = name
-    return click.feature_lookups(categorical_table=names[L.CATEGORICAL_FEATURE],
-                                 numeric_table=names[L.NUMERIC_FEATURE])
+    """Register the features of ``typed_train`` in ``database`` and return lookups that name them."""
+    landing.register_lookup_table(spark, click.saved_features(typed_train), database)
+    return landing.saved_lookups(database)
 
 
 def _schema_of(df: DataFrame, columns) -> dict:
@@ -448,8 +446,6 @@ def train_and_evaluate_click_forest(spark: SparkSession, data_dir: str) -> DataF
 
 def evaluate_saved_sets(spark: SparkSession, database: str) -> dict:
     """Fit and evaluate from the training and test sets saved in ``database``."""
-    from lakeml.plans import landing
-
     return fit_and_evaluate(spark, spark.table(f"{database}.click_training_set"),
                             spark.table(f"{database}.click_test_set"), landing.saved_lookups(database))
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeml.functions import ident
 from lakeml.plans import click
 from lakeml.plans import layout as L
 from lakeml.session import fresh_name
@@ -21,6 +20,7 @@ RAW_TRAIN, RAW_TEST = "ads_click_train", "ads_click_test"
 TYPED_TRAIN, TYPED_TEST = "ads_click_train_typed", "ads_click_test_typed"
 TAXI_TRAIN, TAXI_TEST = "taxi_train", "taxi_test"
 CATEGORICAL_TABLE, NUMERIC_TABLE = "ads_features_categorical", "ads_features_numerical"
+FEATURE_TABLE = "ads_features"
 
 
 def new_database(spark: SparkSession, prefix: str = "clicks") -> str:
@@ -67,15 +67,21 @@ def publish_typed_click_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_feature_tables(spark: SparkSession, typed_train: DataFrame, database: str) -> DataFrame:
-    """Register the two keyed feature tables and return both features per key, read back."""
-    features = click.click_features(typed_train)
+    """Register a table for each feature and one with both, which lookups read; returns the latter.
+
+    The log is aggregated once; key checks and tables read the saved result.
+    """
+    features = click.saved_features(typed_train)
     for feature, table in ((L.CATEGORICAL_FEATURE, CATEGORICAL_TABLE), (L.NUMERIC_FEATURE, NUMERIC_TABLE)):
         create_feature_table(spark, f"{database}.{table}", features.select(L.LOOKUP_KEY, feature), [L.LOOKUP_KEY],
                              L.FEATURE_TABLE_DESCRIPTIONS[feature], L.FEATURE_TABLE_TAGS)
-    k = ident(L.LOOKUP_KEY)
-    return spark.sql(
-        f"SELECT c.{k}, c.{ident(L.CATEGORICAL_FEATURE)}, n.{ident(L.NUMERIC_FEATURE)} "
-        f"FROM {database}.{CATEGORICAL_TABLE} c JOIN {database}.{NUMERIC_TABLE} n ON c.{k} = n.{k}")
+    return register_lookup_table(spark, features, database)
+
+
+def register_lookup_table(spark: SparkSession, features: DataFrame, database: str) -> DataFrame:
+    """Register the table that holds both features of each key."""
+    return create_feature_table(spark, f"{database}.{FEATURE_TABLE}", features, [L.LOOKUP_KEY],
+                                "; ".join(L.FEATURE_TABLE_DESCRIPTIONS.values()), L.FEATURE_TABLE_TAGS)
 
 
 def build_click_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +90,8 @@ def build_click_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_lookups(database: str):
-    return click.feature_lookups(categorical_table=f"{database}.{CATEGORICAL_TABLE}",
-                                 numeric_table=f"{database}.{NUMERIC_TABLE}")
+    """The lookups that name the registered feature table of ``database``."""
+    return click.feature_lookups(f"{database}.{FEATURE_TABLE}")
 
 
 def write_train_test_sets(spark: SparkSession, typed_train: DataFrame, typed_test: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job on this library benefits from. Adaptive execution re-plans
 # joins from measured shuffle sizes (so a broadcast only happens after the
@@ -59,3 +59,14 @@ def fresh_path(spark: SparkSession, prefix: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new table or database name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the workspace and read it from there.
+
+    Unlike a checkpoint, the files carry no partitioning by key, so adaptive
+    execution is free to split a hot key's partition when they are joined.
+    """
+    path = fresh_path(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

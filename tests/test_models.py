@@ -26,7 +26,7 @@ def test_saved_model_predicts_identically_after_reload(spark, data_dir, scratch)
     model = click_models._fit_stages(train)
     before = sorted(map(tuple, mdl.with_click_probability(model.transform(test))
                         .select(L.LINE_ID, "click_probability", "prediction").collect()))
-    lookups = click.feature_lookups(categorical_table=f"{scratch}/c19", numeric_table=f"{scratch}/c89")
+    lookups = click.feature_lookups(f"{scratch}/features")
     path = store.save_model(spark, model, scratch, "m", 1, lookups, {"_c1": "int"}, {"seed": 42}, {"auc": 1.0},
                             L.LABEL, list(click_models.SPEC.numeric))
     with pytest.raises(Exception):
@@ -53,14 +53,31 @@ def test_scoring_from_keys_equals_scoring_rows_joined_by_hand(spark, data_dir):
     assert all(r[0] is None for r in nulls)
 
 
-@pytest.mark.xfail(reason="on 2,243 rows, 3- and 5-tree forests with default sqrt feature subsets score "
-                          "about 0.56-0.58 AUC; at ten times the rows they pass the 0.65 floor", strict=False)
-def test_grid_search_scores_each_setting_above_the_floor(spark, data_dir):
-    out = click_models.tune_click_forest_grid(spark, data_dir).collect()
-    assert {r["num_trees"] for r in out} == {5, 3}
+def test_search_returns_the_best_model_refitted(spark, data_dir):
+    sample = click.complete_training_set(spark, data_dir)
+    found = click_models.search_forests(sample, [{"num_trees": 2, "max_depth": 1}, {"num_trees": 5, "max_depth": 5}])
+    assert len(found.scores) == 4
+    assert max(found.means) == found.means[[2, 5].index(found.best["num_trees"])]
+    forest = found.model.stages[-1]
+    assert forest.getNumTrees == found.best["num_trees"]
+    assert forest.getOrDefault("maxDepth") == found.best["max_depth"]
+    assert found.model.transform(sample).where("prediction IN (0, 1)").count() == sample.count()
+
+
+def test_grid_marks_one_best_setting_and_meets_the_floor_on_enough_rows(spark, data_root):
+    out = click_models.tune_click_forest_grid(spark, f"{data_root}/sf0.1").collect()
+    assert [r["num_trees"] for r in out] == [5, 3]
     assert all(r["auc"] >= 0.65 for r in out)
-    best = [r for r in out if r["is_best"]]
-    assert len(best) == 1 and best[0]["auc"] == max(r["auc"] for r in out)
+    assert [r["auc"] for r in out if r["is_best"]] == [max(r["auc"] for r in out)]
+
+
+def test_logistic_regression_meets_the_floor_on_enough_rows(spark, data_root):
+    assert met.roc_auc(click_models.train_logistic_regression(spark, f"{data_root}/sf0.1"), L.LABEL, "probability") >= 0.55
+
+
+def test_spent_budget_stops_the_family_search_after_one_trial(spark, data_dir):
+    board, model, best = click_models.auto_select(click.complete_training_set(spark, data_dir), budget_seconds=0)
+    assert [r["family"] for r in board] == [best] and model.stages
 
 
 def test_auto_selection_beats_the_constant_click_rate(spark, data_dir):

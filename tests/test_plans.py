@@ -25,3 +25,24 @@ def test_class_cap_has_no_single_partition_exchange(spark, data_root):
     physical = _plan(click.class_capped_sample(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in physical
     assert "GlobalLimit" not in physical
+
+
+def test_a_hot_lookup_key_is_split_over_several_tasks(spark, data_root, scratch):
+    # Only a join of many input files can be split.
+    spark.read.parquet(f"{data_root}/sf0.01/ad_train.parquet").repartition(24).write.parquet(f"{scratch}/ad_train.parquet")
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "64m",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        for job in (click.training_set, click.complete_training_set):
+            df = job(spark, scratch)
+            df.collect()
+            assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
