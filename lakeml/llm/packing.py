@@ -41,18 +41,18 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) ->
     """Each text's token ids. The tokenizer drops white space, so each new word is encoded once and kept in ``known``."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = lists.flatten().dictionary_encode()
-    words = coded.dictionary.to_pylist()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     if len(known) > KNOWN_WORDS:
         known.clear()
     # A comma or full stop after a letter is a token of its own, so such words share their stem's ids.
     stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w[-2:-1].isalpha() and w not in known}
-    new = list({stems.get(w, w) for w in (*words, ",", ".")} - known.keys())
+    new = list({s for w in (*words, ",", ".") if w not in known and (s := stems.get(w, w)) not in known})
     for at in range(0, len(new), 10000):
         part = new[at:at + 10000]
         known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
     known.update((w, known[stem] + known[w[-1]]) for w, stem in stems.items())
     ids = [known[w] for w in words]
-    at, offsets = coded.indices.to_pylist(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
+    at, offsets = coded.indices.to_numpy().tolist(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
     for a, b in zip(offsets, offsets[1:]):
         yield np.frombuffer(b"".join([ids[i] for i in at[a:b]]), "<u4")
 
