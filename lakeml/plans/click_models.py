@@ -450,6 +450,27 @@ def evaluate_saved_sets(spark: SparkSession, database: str) -> dict:
                             spark.table(f"{database}.click_test_set"), landing.saved_lookups(database))
 
 
+def run_click_pipeline(spark: SparkSession, train_folder: str, test_folder: str, database: str) -> DataFrame:
+    """Landing files to evaluated forest: one row per step with the rows it wrote, and the test AUC of the last.
+
+    The files carry line_id after the 40 fields. Each step reads the tables
+    that earlier ones wrote to ``database``; a failed step ends the run.
+    """
+    def table(name: str) -> DataFrame:
+        return spark.table(f"{database}.{name}")
+
+    landing.land_click_folders(spark, train_folder, test_folder, database, extra={L.LINE_ID: "bigint"})
+    landing.publish_typed(spark, table(landing.RAW_TEST), f"{database}.{landing.TYPED_TEST}")
+    landing.publish_typed(spark, table(landing.RAW_TRAIN), f"{database}.{landing.TYPED_TRAIN}")
+    landing.register_feature_tables(spark, table(landing.TYPED_TRAIN), database)
+    landing.write_train_test_sets(spark, table(landing.TYPED_TRAIN), table(landing.TYPED_TEST), database)
+    written = {"land_click_logs": landing.RAW_TRAIN, "publish_typed_click_logs": landing.TYPED_TRAIN,
+               "build_click_feature_tables": landing.FEATURE_TABLE, "assemble_click_train_test_sets": "click_training_set"}
+    steps = [(step, table(name).count(), None) for step, name in written.items()]
+    steps.append(("train_and_evaluate_click_forest", None, evaluate_saved_sets(spark, database)["auc"]))
+    return spark.createDataFrame(steps, "step string, rows_written long, auc double")
+
+
 def register_auto_selected(spark: SparkSession, typed_train: DataFrame, root: str, database: str,
                            cap: int = 50_000, budget_seconds: float = 15 * 60):
     """Sample, search families, save the winner with its lookups, and promote it to Production."""

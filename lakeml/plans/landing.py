@@ -6,9 +6,12 @@ workspace folder and returns the table it wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeml.functions import ident
 from lakeml.plans import click
 from lakeml.plans import layout as L
 from lakeml.session import fresh_name
@@ -29,12 +32,32 @@ def new_database(spark: SparkSession, prefix: str = "clicks") -> str:
     return name
 
 
+def read_click_folder(spark: SparkSession, folder: str, extra: Mapping[str, str] | None = None,
+                      with_file: str | None = None) -> DataFrame:
+    """The 40 text fields of each line, then ``extra`` ones (name: type) that the files carry after them."""
+    extra = extra or {}
+    lines = read_tsv(spark, folder, len(L.FIELDS) + len(extra), with_file)
+    named = [f"CAST(_c{i} AS {t}) AS {ident(name)}" for i, (name, t) in enumerate(extra.items(), len(L.FIELDS))]
+    return lines.selectExpr(*L.FIELDS, *named, *([with_file] if with_file else []))
+
+
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose files carry line_id and landed_at after the 40 fields, with the file's path and day.
+
+    ``src_file`` is the path from ``landing/`` on; ``log_date`` is the day in it.
+    """
+    lines = read_click_folder(spark, folder, {L.LINE_ID: "bigint", "landed_at": "timestamp"}, "path")
+    lines = lines.selectExpr("*", "regexp_extract(path, '(^|/)(landing/.*)', 2) AS src_file")
+    return lines.selectExpr(L.LINE_ID, "src_file", "CAST(regexp_extract(src_file, 'day=([0-9-]+)', 1) AS DATE) AS log_date",
+                            "landed_at", *L.FIELDS)
+
+
 def land_click_folders(spark: SparkSession, train_folder: str, test_folder: str, database: str,
-                       mode: str | None = None) -> DataFrame:
-    """Land both tab-separated impression folders as all-text raw tables (40 positional fields)."""
+                       mode: str | None = None, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Land both tab-separated impression folders as raw tables: 40 positional text fields, then ``extra`` ones."""
     refuse_existing(spark, [f"{database}.{t}" for t in (RAW_TRAIN, RAW_TEST)], mode)
-    write_table(read_tsv(spark, test_folder, len(L.FIELDS)), f"{database}.{RAW_TEST}", mode)
-    return write_table(read_tsv(spark, train_folder, len(L.FIELDS)), f"{database}.{RAW_TRAIN}", mode)
+    write_table(read_click_folder(spark, test_folder, extra), f"{database}.{RAW_TEST}", mode)
+    return write_table(read_click_folder(spark, train_folder, extra), f"{database}.{RAW_TRAIN}", mode)
 
 
 def land_taxi_paths(spark: SparkSession, train_path: str, test_path: str, database: str,
