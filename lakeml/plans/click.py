@@ -21,6 +21,11 @@ from lakeml.session import saved
 
 TRAIN = "ad_train"
 TEST = "ad_test"
+# How a line gives the two features.
+FEATURE_VALUES = {
+    L.CATEGORICAL_FEATURE: ident(L.CATEGORICAL_FEATURE),
+    L.NUMERIC_FEATURE: " + ".join(f"CAST({ident(t)} AS BIGINT)" for t in L.NUMERIC_FEATURE_TERMS),
+}
 
 
 def load_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,14 +50,7 @@ def click_features(typed_train: DataFrame) -> DataFrame:
     either term is NULL. Both features come from the same (smallest
     ``line_id``) row.
     """
-    a, b = (ident(t) for t in L.NUMERIC_FEATURE_TERMS)
-    return feat.first_per_key(
-        typed_train,
-        [L.LOOKUP_KEY],
-        L.LINE_ID,
-        {L.CATEGORICAL_FEATURE: ident(L.CATEGORICAL_FEATURE),
-         L.NUMERIC_FEATURE: f"CAST({a} AS BIGINT) + CAST({b} AS BIGINT)"},
-    )
+    return feat.first_per_key(typed_train, [L.LOOKUP_KEY], L.LINE_ID, FEATURE_VALUES)
 
 
 def saved_features(typed_train: DataFrame) -> DataFrame:

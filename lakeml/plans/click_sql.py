@@ -63,6 +63,10 @@ FEATURE_KEY_COVERAGE = (WITH_BASE + "SELECT count(*) AS rows, count(*) FILTER (W
                         "count(f._c17) AS hits, count(*) - count(*) FILTER (WHERE t._c17 IS NULL) - count(f._c17) "
                         "AS misses, count(f._c17) / count(*) AS hit_fraction FROM typed_test t "
                         "LEFT JOIN features f ON t._c17 = f._c17")
+FEATURE_TABLE_VERSIONS = " UNION ALL ".join(
+    "SELECT * FROM (" + WITH_BASE.replace(TYPED_TRAIN, f"{TYPED_TRAIN} WHERE CAST(landed_at AS DATE) <= DATE '{day}'")
+    + f"SELECT DATE '{day}' AS batch_id, f._c17, f._c19, f._c89, count(c._c17) AS training_rows FROM features f "
+    "LEFT JOIN complete_train c ON f._c17 = c._c17 GROUP BY ALL)" for day in ("2026-03-08", "2026-03-15", "2026-03-22"))
 FIRST_PER_KEY = WITH_BASE + "SELECT _c17, _c19 FROM features"
 SUM_OF_FIRSTS = WITH_BASE + "SELECT _c17, _c89 FROM features"
 FEATURE_LOOKUP = WITH_BASE + f"SELECT {_KEPT_T}, f._c89 FROM typed_test t LEFT JOIN features f ON t._c17 = f._c17"
@@ -144,5 +148,6 @@ ORACLES = {
     "scan_table": RAW_TRAIN,
     "create_feature_table": SUM_OF_FIRSTS,
     "upsert_feature_tables": UPSERT_FEATURE_TABLES,
+    "feature_table_versions": FEATURE_TABLE_VERSIONS,
     "rebalance": CAST_LEADING_COLUMNS,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeml.plans import click, click_models, landing
+from lakeml.plans import click, click_models, feature_versions, landing
 from lakeml.plans.click_sql import ORACLES
 
 from helpers import duck, rows_of
@@ -39,6 +39,7 @@ JOBS = {
     "scan_table": landing.scan_saved_table,
     "create_feature_table": landing.create_click_feature_table,
     "upsert_feature_tables": click.upsert_feature_tables,
+    "feature_table_versions": feature_versions.feature_table_versions,
     "rebalance": click.rebalance,
 }
 
