@@ -11,6 +11,7 @@ then numbers the pieces of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -37,6 +38,11 @@ def loaded(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
+def stays_letter(char: str) -> bool:
+    """Whether the tokenizer sees a single letter; some, like a capital dotted I, become a letter and a mark, which joins what follows."""
+    return char.isalpha() and len(unicodedata.normalize("NFC", char).lower()) == 1
+
+
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
     """Each text's token ids. The tokenizer drops white space, so each new word is encoded once and kept in ``known``."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -45,7 +51,7 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) ->
     if len(known) > KNOWN_WORDS:
         known.clear()
     # A comma or full stop after a letter is a token of its own, so such words share their stem's ids.
-    stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w[-2:-1].isalpha() and w not in known}
+    stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w not in known and stays_letter(w[-2:-1])}
     new = list({s for w in (*words, ",", ".") if w not in known and (s := stems.get(w, w)) not in known})
     for at in range(0, len(new), 10000):
         part = new[at:at + 10000]

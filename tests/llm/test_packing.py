@@ -4,10 +4,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lakeml.llm.packing import pack, plan
+from lakeml.llm.packing import pack, plan, token_ids
 
 
 def first_fit_decreasing(lengths, size):
@@ -66,6 +67,13 @@ def test_pieces_tile_their_documents_and_sequences(spark):
     assert len(sequences) <= first_fit_decreasing([r["length"] for r in got], 64)
 
 
+def test_every_letter_before_a_mark_gets_the_tokenizers_ids():
+    model = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    words = ["TARİHİ.", "TARİHİ,"] + [f"ab{c}{mark}" for c in map(chr, range(0x10000)) if c.isalpha() for mark in ",."]
+    got = [ids.tolist() for ids in token_ids(pa.array(words), model, {})]
+    assert got == [e.ids for e in model.encode_batch(words, add_special_tokens=False)]
+
+
 def test_empty_table(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     assert pack(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
