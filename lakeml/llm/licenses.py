@@ -33,6 +33,7 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
 MENTION = r"(?i)licen[cs]|permission is|redistribution"
+GAP = re.compile(r"\n[^\S\n]*\n")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Words of notices that tell no license from another.
 PLAIN = set("a all and any are by in is it of or the this to under with work works software code file program text document "
@@ -50,33 +51,78 @@ class Notice:
         self.size = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(text.lower().encode()))
 
 
-def passages(text: str, mention: re.Pattern, reach: int) -> Iterator[tuple[int, str]]:
-    """What stands around each mention within its line, ``reach`` characters to both sides; overlapping ones as one."""
-    start, end = 0, -1
-    for m in mention.finditer(text):
-        a = max(text.rfind("\n", 0, m.start()) + 1, m.start() - reach)
-        line = text.find("\n", m.end())
-        z = min(len(text) if line < 0 else line, m.end() + reach)
-        if a > end:
-            if end > start:
-                yield start, text[start:end]
-            start = a
-        end = z
-    if end > start:
-        yield start, text[start:end]
-
-
-def difference(notice: Sequence[str], words: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Words of the notice that the passage lacks, and words that it has among the notice's."""
-    longest = SequenceMatcher(None, notice, words, autojunk=False).find_longest_match()
-    first = max(0, longest.b - longest.a - 2)  # where the notice would begin, and two words of room
-    words = words[first:longest.b - longest.a + len(notice) + 2]
-    steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-    same = [i for i, s in enumerate(steps) if s[0] == "equal"]
-    if not same:
-        return list(notice), []
-    missing = [w for kind, a, z, _, _ in steps if kind != "equal" for w in notice[a:z]]
-    return missing, [w for kind, _, _, a, z in steps[same[0]:same[-1]] if kind != "equal" for w in words[a:z]]
+def passage(text: str, m: re.Match, done: int, reach: int) -> tuple[int, int]:
+    """What stands around a mention, from ``done`` on: ``reach`` characters to both sides, but no further than an empty line."""
+    start, end = max(done, m.start() - reach), m.end() + reach
+    for gap in GAP.finditer(text, start, m.start()):
+        start = gap.end()
+    gap = GAP.search(text, m.end(), end)
+    return start, gap.start() if gap else min(len(text), end)
+
+
+def differences(notice: Sequence[str], words: Sequence[str], most: int) -> Iterator[tuple[list[str], list[str], int, int]]:
+    """For each place where the notice may stand: its words that the passage lacks, words added among them, first and last word.
+
+    With ``most`` words missing or added, some run of the notice's words is left whole; only such runs are looked at.
+    """
+    least, parts = max(1, (len(notice) - most) / (most + 1)), [(0, len(words))]
+    whole = SequenceMatcher(None, notice, words, autojunk=False)
+    while parts:
+        low, high = parts.pop()
+        longest = whole.find_longest_match(0, len(notice), low, high)
+        if longest.size < least:
+            continue
+        parts += [(low, longest.b), (longest.b + longest.size, high)]
+        first = max(0, longest.b - longest.a - 2)  # where the notice would begin, and two words of room
+        near = words[first:longest.b - longest.a + len(notice) + 2]
+        steps = SequenceMatcher(None, notice, near, autojunk=False).get_opcodes()
+        same = [i for i, s in enumerate(steps) if s[0] == "equal"]
+        missing = [w for kind, a, z, _, _ in steps if kind != "equal" for w in notice[a:z]]
+        added = [w for kind, _, _, a, z in steps[same[0]:same[-1]] if kind != "equal" for w in near[a:z]]
+        yield missing, added, first + steps[same[0]][3], first + steps[same[-1]][4] - 1
+
+
+class Scanner:
+    """Finds the notices of a text."""
+
+    def __init__(self, notices: Mapping[str, Sequence[str]], least: float, differing: float):
+        self.known = [Notice(name, t) for name, own in notices.items() for t in own]
+        self.reach = 2 * max((len(t) for own in notices.values() for t in own), default=0)
+        self.alone, self.mention = zstandard.ZstdCompressor(level=19, write_content_size=False), re.compile(MENTION)
+        self.least, self.differing = least, differing
+
+    def likeliest(self, text: str) -> tuple | None:
+        """The confirmed notice with the largest reduction: license, reduction, missing, added, and where it starts and ends."""
+        data, places = text.lower().encode(), list(WORD.finditer(text))
+        words, size = [m[0].lower() for m in places], len(self.alone.compress(data))
+        ranked = sorted((((size - len(n.compressor.compress(data))) / n.size, -i) for i, n in enumerate(self.known)), reverse=True)
+        for reduction, i in ranked:
+            if reduction < self.least:
+                break
+            notice, most = self.known[-i], int(self.differing * len(self.known[-i].words))
+            for missing, added, first, last in differences(notice.words, words, most):
+                if len(missing) + len(added) <= most and {*missing, *added} <= PLAIN:
+                    return notice.license, reduction, missing, added, places[first].start(), places[last].end()
+        return None
+
+    def scan(self, text: str) -> Iterator[tuple]:
+        """Every notice in order: start of its passage, license, reduction, missing and added words, passage."""
+        done = 0
+        for m in self.mention.finditer(text):
+            if m.start() < done:
+                continue
+            (start, end), later = passage(text, m, done, self.reach), []
+            while found := self.likeliest(text[start:end]):
+                *row, a, z = found
+                if start + a >= m.end():  # left to its own mention, if it has one; what stands before it may be another notice
+                    if not self.mention.search(text, max(m.end(), done), start + z):
+                        later.append((start + z, (start, *row, text[start:end])))
+                    end = start + a
+                    continue
+                yield start, *row, text[start:end]
+                start = done = start + z
+            for done, row in reversed(later):
+                yield row
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, least: float = 0.3,
@@ -86,30 +132,19 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     Reduction is what a notice takes off its passage's compressed size, as a
     share of its own. The notice with the largest one counts if that is
     ``least`` or more and the words missing or added are at most a share of
-    ``differing`` of its words; else the next one is tried. Returns one row per passage: doc_id, start
-    (characters before it), license, reduction, the missing and added words
-    and the passage. Rows with one doc_id are searched one by one.
+    ``differing`` of its words; else the next one is tried. After a notice the
+    rest of its passage is searched for others. Passages run across line
+    breaks, but not across empty lines.
+
+    Returns one row per notice: doc_id, start (characters before its passage),
+    license, reduction, the missing and added words and the passage. Rows with
+    one doc_id are searched one by one.
     """
-    reach = 2 * max(len(t) for own in notices.values() for t in own)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Notice(name, t) for name, own in notices.items() for t in own]
-        alone, mention = zstandard.ZstdCompressor(level=19, write_content_size=False), re.compile(MENTION)
+        scanner = Scanner(notices, least, differing)
         for batch in batches:
-            found = []
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for start, passage in passages(text, mention, reach):
-                    data, words = passage.lower().encode(), WORD.findall(passage.lower())
-                    size = len(alone.compress(data))
-                    ranked = sorted((((size - len(n.compressor.compress(data))) / n.size, -i) for i, n in enumerate(known)), reverse=True)
-                    for reduction, i in ranked:
-                        if reduction < least:
-                            break
-                        missing, added = difference(known[-i].words, words)
-                        changed = {*missing, *added}
-                        if len(missing) + len(added) <= differing * len(known[-i].words) and changed <= PLAIN:
-                            found.append((doc, start, known[-i].license, reduction, missing, added, passage))
-                            break
+            found = [(doc, *row) for doc, text in zip(*(c.to_pylist() for c in batch.columns)) for row in scanner.scan(text)]
             columns = list(zip(*found)) if found else [()] * 7
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in MATCH.split(", ")])

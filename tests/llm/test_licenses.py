@@ -21,5 +21,21 @@ def test_notices_are_told_apart_by_their_wording(spark):
     assert {i: sorted(x) for i, x in got.items()} == {i: want for i, _, want in docs if want}
 
 
+def test_all_notices_of_a_passage_and_wrapped_ones(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    docs = [
+        (1, "Released under the MIT License. Licensed under CC BY 4.0.", ["CC-BY-4.0", "MIT"]),
+        (2, f"# {bsd}", ["BSD-3-Clause"]),
+        (3, "Released under MIT License. Released under the MIT License.\r\nLicensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0", "MIT", "MIT"]),
+        (4, "Licensed under the Apache License, Version 9.0. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        (5, "Licensed under CC BY 4.0.\n" * 300, ["CC-BY-4.0"] * 300),
+        (6, "Licensed under CC\n\nBY 4.0.", []),
+    ]
+    got = {}
+    for r in find_licenses(spark.createDataFrame([d[:2] for d in docs], "doc_id bigint, text string")).collect():
+        got.setdefault(r["doc_id"], []).append(r["license"])
+    assert {i: sorted(x) for i, x in got.items()} == {i: want for i, _, want in docs if want}
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
