@@ -108,6 +108,8 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, le
     (the smallest vec_id reachable over links) and kept (it is that one).
     Vectors without a label, of another length, all zero, or with a NULL or
     non-finite component link with nothing. Equal vectors are compared once.
+    Rows without a vec_id link like any other; component_id is NULL, and all
+    rows are kept, only where no vector of the group has one.
 
     The trees are fitted to at most ``sample`` vectors, chosen at random, and
     hold all. Leaves get about ``leaf_rows`` vectors of the largest label;
@@ -115,9 +117,10 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, le
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), "embedding", "label")
     usable = vectors.where(USABLE)
-    distinct = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    distinct = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+                     .withColumn("key", F.monotonically_increasing_id()), "vectors")
     largest, total = distinct.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
-    chosen = distinct.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
+    chosen = distinct.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
     forest: dict[int, list[Tree]] = {}
     leaf, rng = 0, np.random.default_rng(seed)
     small = max(16, int(leaf_rows * len(chosen) / max(largest or 1, 1)))
@@ -142,7 +145,7 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, le
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.list_(pa.int32()))], [*batch.schema.names, "leaves"])
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    placed = distinct.select("id", "copies", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(
+    placed = distinct.select(F.col("key").alias("id"), "copies", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(
         place, f"id bigint, copies bigint, label string, embedding {kind}, leaves array<int>")
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
@@ -156,9 +159,10 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, le
     found = saved(placed.withColumn("leaf", F.explode("leaves")).groupBy("label", "leaf").applyInArrow(meet, "a bigint, b bigint, links bigint"), "links")
     groups = components(found.where("b is not null").select("a", "b"))
     links = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
-    leaders = (distinct.join(groups, F.col("id") == F.col("vertex"), "left").join(links, F.col("id") == F.col("a"), "left")
-               .select(F.col("label").alias("of"), F.col("embedding").alias("vector"), F.coalesce("component", "id").alias("leader"),
+    grouped = (distinct.join(groups, F.col("key") == F.col("vertex"), "left").join(links, F.col("key") == F.col("a"), "left")
+               .select(F.col("label").alias("of"), F.col("embedding").alias("vector"), "id", F.coalesce("component", "key").alias("group"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    leaders = grouped.join(grouped.groupBy("group").agg(F.min("id").alias("leader")), "group").drop("id", "group")
     linked = usable.join(leaders, (F.col("label") == F.col("of")) & (F.col("embedding") == F.col("vector"))).select("vec_id", "n_links", "leader")
     alone = vectors.where(f"not coalesce({USABLE}, false)").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("leader"))
     return linked.union(alone).select("vec_id", "n_links", F.col("leader").alias("component_id"),

@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
 
 def signatures(bits: int):
-    """A function that gives each fingerprint its signatures: (signature, fingerprint, doc_id)."""
+    """A function that gives each fingerprint its signatures: (signature, fingerprint)."""
     edges = [round(64 * i / (bits // 2 + 1)) for i in range(bits // 2 + 2)]
     masks = [((1 << b) - (1 << a)) & ~(1 << i) for a, b in zip(edges, edges[1:]) for i in range(a, b)]
 
@@ -65,51 +65,50 @@ def signatures(bits: int):
                 prints = part.column("print").to_numpy().view(np.uint64)
                 keys = [((prints & np.uint64(m)) * np.uint64(0x9E3779B97F4A7C15)) ^ np.uint64(i) for i, m in enumerate(masks)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(prints.view(np.int64), len(masks))),
-                     pa.array(np.tile(part.column("doc_id").to_numpy(), len(masks)))], ["sign", "print", "doc_id"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(prints.view(np.int64), len(masks)))], ["sign", "print"])
 
     return signed
 
 
-def grown(prints: np.ndarray, ids: np.ndarray, bits: int) -> Iterator[tuple[int, int]]:
+def grown(prints: np.ndarray, bits: int) -> Iterator[tuple[np.uint64, np.uint64]]:
     """Links that connect a bucket's groups: each fingerprint is compared with those not reached yet."""
-    while len(ids):
-        queue, prints, ids = [(prints[0], ids[0])], prints[1:], ids[1:]
-        while queue and len(ids):
-            at, own = queue.pop()
+    while len(prints):
+        queue, prints = [prints[0]], prints[1:]
+        while queue and len(prints):
+            at = queue.pop()
             near = np.bitwise_count(prints ^ at) <= bits
             if near.any():
-                yield from ((int(x), int(own)) for x in ids[near])
-                queue.extend(zip(prints[near], ids[near]))
-                prints, ids = prints[~near], ids[~near]
+                yield from ((x, at) for x in prints[near])
+                queue.extend(prints[near])
+                prints = prints[~near]
 
 
 def linker(bits: int):
     """A function over rows in the order of their signature that links close fingerprints of each bucket."""
 
-    def links(keys: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    def links(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
         sizes = np.diff(edges)
         size_of = np.repeat(sizes, sizes)
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 2), np.uint64)]
         for d in range(1, SMALL):
             x = np.flatnonzero((keys[d:] == keys[:-d]) & (size_of[d:] <= SMALL))
             x = x[np.bitwise_count(prints[x] ^ prints[x + d]) <= bits]
-            found.append(np.stack([ids[x], ids[x + d]], axis=1))
+            found.append(np.stack([prints[x], prints[x + d]], axis=1))
         for a, n in zip(edges[:-1][sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
-            found.append(np.array(list(grown(prints[a:a + n], ids[a:a + n], bits)), np.int64).reshape(-1, 2))
-        pairs = np.unique(np.concatenate(found), axis=0)
+            found.append(np.array(list(grown(prints[a:a + n], bits)), np.uint64).reshape(-1, 2))
+        pairs = np.unique(np.concatenate(found), axis=0).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.empty(0, np.int64)] * 3
+        rest = [np.empty(0, np.int64)] * 2
         for batch in batches:
-            keys, prints, ids = (np.r_[r, c.to_numpy()] for r, c in zip(rest, batch.columns))
+            keys, prints = (np.r_[r, c.to_numpy()] for r, c in zip(rest, batch.columns))
             done = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # the last bucket may go on in the next batch
-            yield links(keys[:done], prints[:done].view(np.uint64), ids[:done])
-            rest = [keys[done:], prints[done:], ids[done:]]
+            yield links(keys[:done], prints[:done].view(np.uint64))
+            rest = [keys[done:], prints[done:]]
         if len(rest[0]):
-            yield links(rest[0], rest[1].view(np.uint64), rest[2])
+            yield links(rest[0], rest[1].view(np.uint64))
 
     return linked
 
@@ -120,14 +119,17 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFram
     Fingerprints link at ``bits`` or fewer differing bits. Letters A-Z count as
     a-z. A text with fewer words than a shingle is one shingle; texts without
     words, NULL included, have fingerprint 0 and link like any other. Equal
-    fingerprints are searched once. doc_id must not be NULL.
+    fingerprints are searched once. A row without a doc_id links like any
+    other; component_id is NULL only where no document of the group has one.
     """
     prints = saved(fingerprints(docs, shingle), "simhash")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    signed = first.mapInArrow(signatures(bits), "sign bigint, print bigint, doc_id bigint")
+    signed = first.select("print").mapInArrow(signatures(bits), "sign bigint, print bigint")
     met = signed.repartition("sign").sortWithinPartitions("sign")
     groups = components(met.mapInArrow(linker(bits), EDGE))
-    leaders = (first.join(groups, first["doc_id"] == groups["vertex"], "left")
-               .select("print", F.coalesce("component", "doc_id").alias("component_id")))
+    grouped = (first.join(groups, first["print"] == groups["vertex"], "left")
+               .select("print", "doc_id", F.coalesce("component", "print").alias("group")))
+    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    leaders = grouped.join(smallest, "group").select("print", "component_id")
     return prints.join(leaders, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

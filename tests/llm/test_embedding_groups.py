@@ -43,5 +43,12 @@ def test_links_equal_those_of_all_pairs(spark, leaf_rows):
     assert got == expected(rows, 0.98)
 
 
+def test_rows_without_an_id(spark):
+    rows = [(None, [1.0, 0.0], 1), (5, [1.0, 0.01], 1), (None, [0.0, 1.0], 1), (None, [0.01, 1.0], 1), (2**60 + 1, [-1.0, 0.0], 1), (None, None, 1)]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    want = [(None, 1, 5, False), (5, 1, 5, True), (None, 1, None, True), (None, 1, None, True), (2**60 + 1, 0, 2**60 + 1, True), (None, 0, None, True)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_empty_table(spark):
     assert embedding_groups(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0

@@ -47,6 +47,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len(set(want.values())) < len(want) / 2
 
 
+def test_rows_without_an_id(spark):
+    rows = [(None, "alone here"), (None, "one two three"), (7, "one two three"), (3, "One two three"), (None, "four five"), (None, "four five")]
+    got = simhash_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 0), (0, 0), (0, 3), (3, 3), (7, 3)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in np.random.default_rng(1).permutation(200).tolist()]
     star = [(500, i) for i in range(501, 700)] + [(500, 500)]
