@@ -39,6 +39,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img in
 #: An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = {"article", "main"}
+#: Elements that are never side matter because of a word in their class, id or role.
+WHOLE = ARTICLE | {"html", "body"}
 #: Elements, and words in their class, id or role, that hold no part of an article.
 SIDE_TAGS = set("nav header footer aside form menu head title button select dialog script style".split())
 SIDE_WORDS = set("ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer "
@@ -47,24 +49,31 @@ SIDE_WORDS = set("ad ads adv advert advertisement banner breadcrumb breadcrumbs
 
 
 class Block(NamedTuple):
-    """A piece of text, the element it is in (the path from the page's root), and what that element lies in."""
+    """A piece of text, the element it is in (the path from the page's root), and what that element lies in.
+
+    ``side`` tells side matter by its tag, ``named`` by a word in its class, id or role.
+    """
     path: str
     text: str
     side: bool
+    named: bool
     article: bool
 
 
 def name_of(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its class, id and role, and whether it holds side matter."""
+    """An element's name with its class, id and role, and whether these words tell of side matter."""
     words = " ".join(x for m in NAMED.findall(attributes) for x in m if x).lower() if attributes else ""
-    side = tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words)) if words else tag in SIDE_TAGS
-    return (f"{tag}.{words}" if words else tag), side
+    named = bool(words) and tag not in WHOLE and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    return (f"{tag}.{words}" if words else tag), named
 
 
 def blocks(page: str | None) -> Iterator[Block]:
-    """The page's text blocks in order. Inline elements don't end a block; white space in it becomes one space."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    text, at = [], 0
+    """The page's text blocks in order. Inline elements don't end a block; white space in it becomes one space.
+
+    What holds the page's first article is no side matter because of a word. Later ones may be comments or teasers.
+    """
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+    text, at, first = [], 0, True
     page = page or ""
 
     def closed() -> Iterator[Block]:
@@ -90,9 +99,11 @@ def blocks(page: str | None) -> Iterator[Block]:
         if stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ()):
             stack.pop()
         if tag not in VOID:
-            name, side = name_of(tag, m[4] or m[7])
-            _, path, aside, article = stack[-1]
-            stack.append((tag, f"{path}/{name}", aside or side, article or tag in ARTICLE))
+            name, named = name_of(tag, m[4] or m[7])
+            _, path, side, within, article = stack[-1]
+            if first and tag in ARTICLE:
+                within, first = False, tag == "main"  # the article itself may follow inside
+            stack.append((tag, f"{path}/{name}", side or tag in SIDE_TAGS, within or named, article or tag in ARTICLE))
     text.append(page[at:])
     yield from closed()
 
@@ -112,8 +123,11 @@ def main_of(page: str | None, template: set[str]) -> str:
     """The text between template tokens, without side matter; of articles only, if the template or page has any."""
     kept = [b for b in blocks(page) if not b.side]
     if any(b.article for b in kept):
-        return "\n".join(b.text for b in kept if b.article)
-    return "\n".join(b.text for b in kept if f"{b.path}\n{xxhash.xxh64_hexdigest(b.text)}" not in template)
+        kept = [b for b in kept if b.article]
+    else:
+        kept = [b for b in kept if f"{b.path}\n{xxhash.xxh64_hexdigest(b.text)}" not in template]
+    # If such words mark all that is left, they stand on an element that holds the article.
+    return "\n".join(b.text for b in [b for b in kept if not b.named] or kept)
 
 
 def templates(pages: DataFrame, share: float, least: int) -> DataFrame:

@@ -24,6 +24,14 @@ def test_the_host_template_is_cut_where_no_element_tells(spark):
     assert [t for *_, t in texts(spark, rows)] == [f"Story {n} begins\nand ends {n}." for n in range(6)]
 
 
+def test_class_words_on_what_holds_the_article(spark):
+    comments = '<div id="comments"><article class="comment"><p>Nice!</p></article></div>'
+    rows = [(1, None, f'<body class="has-sidebar"><article class="post has-comments"><p>Story</p></article>{comments}</body>'),
+            (2, None, f'<main class="search"><div class="with-sidebar"><article><p>Story</p><p class="share">Share</p></article></div>{comments}</main>')]
+    rows += [(n, "http://d.example/", f'<div class="top"><p>Welcome</p></div><div class="has-sidebar"><p>Story {n}</p><p>The end</p></div>') for n in range(3, 9)]
+    assert [t for *_, t in texts(spark, rows)] == ["Story", "Story"] + [f"Story {n}" for n in range(3, 9)]
+
+
 def test_odd_pages(spark):
     rows = [(1, "http://c.example/", None), (2, "not a url", ""), (3, None, "just text < 5 & \n more"), (3, None, "just text < 5 & \n more"),
             (4, "http://c.example/", "<p class=\"open>broken</p> text"), (5, "http://c.example/", "<script>x"), (6, "http://c.example/", "<div>" * 3000 + "deep")]
