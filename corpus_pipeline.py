@@ -21,29 +21,47 @@ from lakeml.llm.simhash import simhash_groups
 from lakeml.llm.source_mix import mixed_documents
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows, saved with a key of their own as doc_id, since ids may be repeated or NULL; the given one is in ``given_id``."""
+    return saved(docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+
+
+def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.withColumn("doc_id", F.col("given_id")).select(columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule, or whose source does."""
-    return docs.join(judge(docs, host="source").where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_keys(docs)
+    kept = judge(rows, host="source").where("kept").select("doc_id")
+    return with_given_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    first = simhash_groups(docs, shingle=4, bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest doc_id."""
+    rows = with_row_keys(docs)
+    groups = simhash_groups(rows, shingle=4, bits=4).join(rows.select("doc_id", "given_id"), "doc_id")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("given_id").isNull(), "given_id", "doc_id")).alias("first"))
+    return with_given_ids(rows.join(first.select("first.doc_id"), "doc_id", "left_semi"), docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once; characters that a cut goes through are dropped."""
-    kept = remove_repeats(docs, length=200).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
+    rows = with_row_keys(docs)
+    kept = remove_repeats(rows, length=200).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    cut = docs.drop("text").join(kept.select("doc_id", text.alias("text")), "doc_id").where("text <> ''")
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = rows.drop("text").join(kept.select("doc_id", text.alias("text")), "doc_id").where("text <> ''")
+    return with_given_ids(cut.withColumn("n_chars", F.length("text").cast("bigint")), docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their weights."""
-    mixed = mixed_documents(docs, weights=(5, 2, 1), epochs=3.0)
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Repeat or drop documents so that the sources meet their weights.
+
+    The key is made of id and text, so that the same documents give the same mix in any order.
+    """
+    rows = docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    mixed = mixed_documents(rows, weights=(5, 2, 1), epochs=3.0)
+    return with_given_ids(mixed.withColumn("n_chars", F.length("text").cast("bigint")), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert len(kept[3]) > len(ids[3]) and {r["doc_id"] for r in kept[4]} == ids[3]
 
 
+def test_repeated_rows_and_rows_without_an_id_stay_once(spark, tmp_path):
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(80))
+    rows = [(i, text(), "en", "s", 1) for i in range(6)]
+    rows += [rows[2], rows[2], (None, text(), "en", "s", 1), (None, text(), "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for _, stage in STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=key) == sorted({r[:2] for r in rows}, key=key)
+    assert {r["text"] for r in STAGES[3][1](spark, docs, str(tmp_path)).collect()} == {r[1] for r in rows}
+
+
 def test_run(spark, tmp_path):
     corpus(spark, tmp_path)
     assert run(spark, str(tmp_path)).agg({"length": "max"}).first()[0] <= 4096
