@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeml.llm.byte_repeats import remove_repeats
 from lakeml.llm.embedding_groups import embedding_groups
+from lakeml.llm.exact_groups import exact_groups
 from lakeml.llm.factor_dedup import parse_against_earlier
 from lakeml.llm.language_model import score_texts
 from lakeml.llm.licenses import find_licenses
@@ -77,3 +78,9 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents, with the words in which it departs from the usual wording."""
     return find_licenses(documents(spark, data_dir))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the one that stays of all documents with the same text but for white space."""
+    groups = exact_groups(documents(spark, data_dir))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
