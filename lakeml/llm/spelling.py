@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeml.llm.common import saved
+from lakeml.llm.common import saved, shuffle_partitions
 
 #: Words a block, and words compared at a time within it.
 BLOCK, PART = 2048, 256
@@ -103,7 +103,8 @@ def near_pairs(words: DataFrame, block: int = BLOCK) -> DataFrame:
     tiled = dealt.selectExpr("key", "block", "word", "n", "explode(sequence(0, cast(blocks as int) - 1)) AS other").selectExpr(
         "key", "least(block, other) AS low", "greatest(block, other) AS high", "block", "word", "n")
     tile = ["key", "low", "high"]
-    return tiled.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(near_words, NEAR).distinct()
+    parts = shuffle_partitions(words.sparkSession)  # a given number: by their few bytes, tiles would gather in too few tasks
+    return tiled.repartition(parts, *tile).sortWithinPartitions(*tile).mapInArrow(near_words, NEAR).distinct()
 
 
 def roots(forms: DataFrame) -> DataFrame:
