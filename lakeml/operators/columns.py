@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lakeml.functions import ident, select_sql, strict_int_sql
+from lakeml.functions import ident, select_sql, sql_string, strict_int_sql
 
 
 def cast_int_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -26,6 +26,17 @@ def cast_int_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return select_sql(df.sparkSession, df, items)
 
 
+def typed_with_failures(df: DataFrame, typed: Mapping[str, str], failures: str = "failed_columns") -> DataFrame:
+    """The text as landed, the typed columns in a struct ``typed``, and the names of the columns that cannot be read.
+
+    ``typed`` maps column names to SQL expressions that give NULL for text
+    they cannot read. A NULL is no failure.
+    """
+    tests = ", ".join(f"IF({ident(c)} IS NOT NULL AND typed.{ident(c)} IS NULL, {sql_string(c)}, NULL)" for c in typed)
+    rows = select_sql(df.sparkSession, df, ["*", f"named_struct({', '.join(f'{sql_string(c)}, {e}' for c, e in typed.items())}) AS typed"])
+    return select_sql(df.sparkSession, rows, ["*", f"array_compact(array({tests})) AS {ident(failures)}"])
+
+
 def leading_fields(df: DataFrame, n: int, prefix: str = "_c") -> list[str]:
     """The first ``n`` positional fields (``_c0`` ..) of a landed table."""
     fields = [c for c in df.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]

@@ -16,27 +16,56 @@ def first_per_key(
     keys: Sequence[str],
     order: str,
     values: Mapping[str, str],
+    ignore_nulls: bool = False,
 ) -> DataFrame:
     """Per non-NULL key, the listed values taken from the key's first row by ``order``.
 
-    ``values`` maps output names to SQL expressions over ``df``. A NULL in
-    the first row is kept (later non-NULL values are not used). All values
-    come from the same row, so features computed together always agree.
-    ``min_by`` over a struct is one aggregate with partial (map-side)
-    aggregation, so a key holding a large share of all rows is reduced in
-    every map task before the shuffle; the result does not depend on
-    partitioning as long as ``order`` is unique up to identical copies.
+    ``values`` maps output names to SQL expressions over ``df``. All values
+    come from the same row, so features computed together always agree, and
+    a NULL in the first row is kept. With ``ignore_nulls`` each value is its
+    own first non-NULL one instead; they may come from different rows, and
+    only a key without any known value gets NULL.
+    ``min_by`` is an aggregate with partial (map-side) aggregation, so a key
+    holding a large share of all rows is reduced in every map task before
+    the shuffle; the result does not depend on partitioning as long as
+    ``order`` is unique up to identical copies.
     """
     keys = list(keys)
     key_sql = ", ".join(ident(k) for k in keys)
-    packed = "struct(" + ", ".join(f"{expr} AS {ident(n)}" for n, expr in values.items()) + ")"
     present = " AND ".join(f"{ident(k)} IS NOT NULL" for k in keys)
+    if ignore_nulls:
+        firsts = ", ".join(f"min_by({expr}, {ident(order)}) FILTER (WHERE {expr} IS NOT NULL) AS {ident(n)}"
+                           for n, expr in values.items())
+        return df.sparkSession.sql(f"SELECT {key_sql}, {firsts} FROM {{df}} WHERE {present} GROUP BY {key_sql}", df=df)
+    packed = "struct(" + ", ".join(f"{expr} AS {ident(n)}" for n, expr in values.items()) + ")"
     outs = ", ".join(f"_first.{ident(n)} AS {ident(n)}" for n in values)
     text = (f"SELECT {key_sql}, {outs} FROM (SELECT {key_sql}, min_by({packed}, {ident(order)}) AS _first "
             f"FROM {{df}} WHERE {present} GROUP BY {key_sql})")
     return df.sparkSession.sql(text, df=df)
 
 
+def totals_as_of(events: DataFrame, asked: DataFrame, key: str, day: str, sums: Sequence[str]) -> DataFrame:
+    """For each distinct (key, day) of ``asked``, the sums over that key's events of earlier days; 0 without any.
+
+    Events are first added up per key and day, so a key's running total
+    passes over its days, however many events it has. NULL keys have no
+    history and are left out.
+    """
+    k, d = ident(key), ident(day)
+    return events.sparkSession.sql(f"""
+        WITH changes AS (
+          SELECT {k}, date_add({d}, 1) AS {d}, {", ".join(f"sum({ident(c)}) AS {ident(c)}" for c in sums)}, false AS asked
+          FROM {{events}} WHERE {k} IS NOT NULL AND {d} IS NOT NULL GROUP BY ALL
+          UNION ALL
+          SELECT DISTINCT {k}, {d}, {", ".join("0" for _ in sums)}, true FROM {{asked}} WHERE {k} IS NOT NULL AND {d} IS NOT NULL
+        ), running AS (
+          SELECT {k}, {d}, asked, {", ".join(f"sum({ident(c)}) OVER (PARTITION BY {k} ORDER BY {d}) AS {ident(c)}" for c in sums)}
+          FROM changes
+        )
+        SELECT {k}, {d}, {", ".join(ident(c) for c in sums)} FROM running WHERE asked
+        """, events=events, asked=asked)
+
+
 @dataclass(frozen=True)
 class FeatureLookup:
     """Where to fetch features: a feature table (catalog name, path or DataFrame) and its key.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from lakeml.functions import ident, sql_string, strict_int_sql
 from lakeml.operators.columns import completeness_condition
+from lakeml.session import saved
 
 
 def _sql(df: DataFrame, text: str, **frames: DataFrame) -> DataFrame:
@@ -183,3 +184,25 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         f"FROM {_names_table(columns)} n JOIN {{nulls}} u ON n.column_name = u.column_name "
         "LEFT JOIN {distinct} d ON n.column_name = d.column_name ORDER BY n._pos"),
         nulls=nulls, distinct=distinct)
+
+
+def value_drift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how far its values in ``after`` are from those in ``before``.
+
+    drift is half the sum of the differences between each value's shares of
+    the two tables, NULL being a value: 0 for equal distributions, 1 for
+    disjoint ones. unseen_values are the distinct non-NULL values found only
+    in ``after``, unseen_fraction the share of its rows that hold one.
+    Values are compared as text; each table is scanned once, and the totals
+    come from the saved counts. Against an empty table drift is NULL.
+    """
+    sides = " UNION ALL ".join(f"SELECT *, {a} AS a, {b} AS b FROM ({values_long_sql(columns, source)})"
+                               for source, a, b in (("{df}", 1, 0), ("{after}", 0, 1)))
+    counts = saved(_sql(before, f"SELECT column_name, value, sum(a) AS a, sum(b) AS b FROM ({sides}) GROUP BY column_name, value",
+                        after=after), "value-counts")
+    return _sql(counts, (
+        "SELECT column_name, sum(abs(a / nullif(all_a, 0) - b / nullif(all_b, 0))) / 2 AS drift, "
+        "count_if(a = 0 AND value IS NOT NULL) AS unseen_values, "
+        "sum(IF(a = 0 AND value IS NOT NULL, b, 0)) / nullif(max(all_b), 0) AS unseen_fraction "
+        "FROM {df} JOIN (SELECT column_name, sum(a) AS all_a, sum(b) AS all_b FROM {df} GROUP BY column_name) USING (column_name) "
+        "GROUP BY column_name"))

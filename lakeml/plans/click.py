@@ -27,6 +27,9 @@ FEATURE_VALUES = {
     L.NUMERIC_FEATURE: " + ".join(f"CAST({ident(t)} AS BIGINT)" for t in L.NUMERIC_FEATURE_TERMS),
 }
 
+#: The UTC date on which a line landed, whatever the session's time zone.
+LANDING_DAY = "date_from_unix_date(CAST(floor(unix_seconds(landed_at) / 86400) AS INT))"
+
 
 def load_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed log table (Parquet) from ``data_dir``."""
@@ -124,6 +127,14 @@ def sum_of_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_features(typed_log(spark, data_dir, TRAIN)).select(L.LOOKUP_KEY, L.NUMERIC_FEATURE)
 
 
+def known_features_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both features per lookup id from its first known values: one NULL doesn't cost the id its training rows."""
+    terms = {t: f"CAST({ident(t)} AS BIGINT)" for t in L.NUMERIC_FEATURE_TERMS}
+    firsts = feat.first_per_key(typed_log(spark, data_dir, TRAIN), [L.LOOKUP_KEY], L.LINE_ID,
+                                {L.CATEGORICAL_FEATURE: ident(L.CATEGORICAL_FEATURE), **terms}, ignore_nulls=True)
+    return firsts.selectExpr(L.LOOKUP_KEY, L.CATEGORICAL_FEATURE, f"{' + '.join(terms)} AS {L.NUMERIC_FEATURE}")
+
+
 def click_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both features per lookup id, computed together from the first line."""
     return click_features(typed_log(spark, data_dir, TRAIN))
@@ -266,6 +277,32 @@ def upsert_feature_tables(spark: SparkSession, data_dir: str, cutoff: str = "202
     return again.select(L.LOOKUP_KEY, L.CATEGORICAL_FEATURE, L.NUMERIC_FEATURE)
 
 
+def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line of both logs, the impressions and clicks of its lookup id that had landed before its day.
+
+    A model trained on these sees of each line only what was known then, as
+    in scoring. Copies of a line count once; test lines are no history.
+    """
+    def lines(name: str) -> DataFrame:
+        typed = typed_log(spark, data_dir, name)
+        return typed.selectExpr(f"'{name}' AS table_name", L.LINE_ID, "log_date", L.LOOKUP_KEY, L.LABEL,
+                                f"{LANDING_DAY} AS landing_day").dropDuplicates(["table_name", L.LINE_ID])
+
+    logs = saved(lines(TRAIN).unionAll(lines(TEST)), "lines")
+    events = logs.where(f"table_name = '{TRAIN}' AND {L.LABEL} IN (0, 1)").selectExpr(
+        L.LOOKUP_KEY, "landing_day AS log_date", "1L AS past_impressions", f"CAST({L.LABEL} AS BIGINT) AS past_clicks")
+    totals = saved(feat.totals_as_of(events, logs, L.LOOKUP_KEY, "log_date", ["past_impressions", "past_clicks"]), "totals")
+    known = feat.feature_lookup(logs, totals, [L.LOOKUP_KEY, "log_date"])
+    return known.selectExpr(
+        "table_name", L.LINE_ID, "log_date", L.LOOKUP_KEY, "coalesce(past_impressions, 0L) AS past_impressions",
+        "coalesce(past_clicks, 0L) AS past_clicks", "past_clicks / nullif(past_impressions, 0L) AS past_click_rate")
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how far its values in the test log are from those of the training log, and how many are new."""
+    return prof.value_drift(typed_log(spark, data_dir, TRAIN), typed_log(spark, data_dir, TEST), L.FIELDS)
+
+
 def taxi_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL share and distinct values per column of the raw taxi trips, in column order."""
     return prof.column_profile(load_log(spark, data_dir, "taxi_train"))

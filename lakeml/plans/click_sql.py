@@ -116,6 +116,41 @@ PUBLISH_TYPED_CLICK_LOGS = TYPED_TRAIN
 RAW_TRAIN = "SELECT * FROM ad_train"
 UPSERT_FEATURE_TABLES = BUILD_CLICK_FEATURE_TABLES
 
+KNOWN_FEATURES_PER_KEY = (WITH_BASE + "SELECT _c17, arg_min(_c19, line_id) AS _c19, CAST(arg_min(_c8, line_id) AS BIGINT) + "
+                          "arg_min(_c9, line_id) AS _c89 FROM typed_train WHERE _c17 IS NOT NULL GROUP BY _c17")
+CLICK_HISTORY_FEATURES = (WITH_BASE + """, lines AS (
+    SELECT DISTINCT 'ad_train' AS table_name, line_id, log_date, _c17, _c0, landed_at FROM typed_train
+    UNION ALL SELECT DISTINCT 'ad_test', line_id, log_date, _c17, _c0, landed_at FROM typed_test)
+    SELECT l.table_name, l.line_id, l.log_date, l._c17, count(h.line_id) AS past_impressions,
+      count(*) FILTER (WHERE h._c0 = 1) AS past_clicks, past_clicks / nullif(past_impressions, 0) AS past_click_rate
+    FROM lines l LEFT JOIN lines h ON h.table_name = 'ad_train' AND h._c17 = l._c17 AND h._c0 IN (0, 1)
+      AND h.landed_at::TIMESTAMP < l.log_date
+    GROUP BY ALL""")
+INPUT_DRIFT_REPORT = (WITH_BASE + ", pairs AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, {n} AS log FROM {t}"
+    for c in FIELDS for n, t in ((0, "typed_train"), (1, "typed_test"))) + """), shares AS (
+    SELECT column_name, value, count(*) FILTER (WHERE log = 0) / (SELECT count(*) FROM ad_train) AS a,
+      count(*) FILTER (WHERE log = 1) / (SELECT count(*) FROM ad_test) AS b FROM pairs GROUP BY ALL)
+    SELECT column_name, sum(abs(a - b)) / 2 AS drift, count(*) FILTER (WHERE a = 0 AND value IS NOT NULL) AS unseen_values,
+      coalesce(sum(b) FILTER (WHERE a = 0 AND value IS NOT NULL), 0) AS unseen_fraction FROM shares GROUP BY column_name""")
+
+_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TRIP = {**{c: (_TIME, "TIMESTAMP") for c in ("pickup_at", "dropoff_at")},
+         **{c: ("[+-]?[0-9]+", "INTEGER") for c in ("passengers", "duration_s")},
+         **{c: ("[+-]?[0-9]+([.][0-9]+)?", "DOUBLE") for c in ("pickup_x", "pickup_y", "dropoff_x", "dropoff_y", "distance_km", "fare")}}
+_TRIP_COLUMNS = ["trip_id", "vendor", "pickup_at", "dropoff_at", "passengers", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
+                 "stored_flag", "distance_km", "fare", "payment", "duration_s"]
+PUBLISH_CLEAN_TAXI_TRIPS = (
+    "WITH trips AS (SELECT DISTINCT ON (trip_id) * FROM taxi_train), typed AS (SELECT trip_id, upper(trim(vendor, ' ')) AS vendor, "
+    "upper(trim(payment, ' ')) AS payment, trim(stored_flag, ' ') AS stored_flag, " + ", ".join(
+        f"CASE WHEN regexp_full_match(trim({c}, ' '), '{p}') THEN TRY_CAST(trim({c}, ' ') AS {t}) END AS {c}, "
+        f"{c} AS {c}_text" for c, (p, t) in _TRIP.items())
+    + f" FROM trips) SELECT {', '.join(_TRIP_COLUMNS)} FROM typed WHERE "
+    + " AND ".join(f"({c} IS NOT NULL OR {c}_text IS NULL)" for c in _TRIP))
+_LATE = "landed_at::TIMESTAMP >= TIMESTAMP '2026-03-15'"
+REPUBLISH_LATE_LOG_DAYS = (WITH_BASE + f"SELECT DISTINCT line_id, src_file, log_date, landed_at, {', '.join(FIELDS)}, "
+                           f"log_date IN (SELECT log_date FROM ad_train WHERE {_LATE}) AS republished FROM typed_train")
+
 ORACLES = {
     "training_class_summary": TRAINING_CLASS_SUMMARY,
     "row_count": ROW_COUNT,
@@ -150,4 +185,9 @@ ORACLES = {
     "upsert_feature_tables": UPSERT_FEATURE_TABLES,
     "feature_table_versions": FEATURE_TABLE_VERSIONS,
     "rebalance": CAST_LEADING_COLUMNS,
+    "known_features_per_key": KNOWN_FEATURES_PER_KEY,
+    "click_history_features": CLICK_HISTORY_FEATURES,
+    "input_drift_report": INPUT_DRIFT_REPORT,
+    "publish_clean_taxi_trips": PUBLISH_CLEAN_TAXI_TRIPS,
+    "republish_late_log_days": REPUBLISH_LATE_LOG_DAYS,
 }

@@ -18,8 +18,6 @@ from lakeml.plans import layout as L
 from lakeml.session import fresh_path, saved
 
 BATCH = "batch_id"
-#: The UTC date on which a line landed, whatever the session's time zone.
-BATCH_OF_LINE = "date_from_unix_date(CAST(floor(unix_seconds(landed_at) / 86400) AS INT))"
 
 
 def add_batches(typed: DataFrame, path: str) -> None:
@@ -27,7 +25,7 @@ def add_batches(typed: DataFrame, path: str) -> None:
 
     Adding a batch again replaces its partition. Lines without a landing time belong to no batch.
     """
-    lines = typed.withColumn(BATCH, F.expr(BATCH_OF_LINE))
+    lines = typed.withColumn(BATCH, F.expr(click.LANDING_DAY))
     firsts = first_per_key(lines, [BATCH, L.LOOKUP_KEY], L.LINE_ID, {**click.FEATURE_VALUES, L.LINE_ID: L.LINE_ID})
     (firsts.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(path))
@@ -41,7 +39,7 @@ def features_as_of(spark: SparkSession, path: str, batch: str) -> DataFrame:
 
 def training_rows_as_of(typed: DataFrame, features: DataFrame, batch: str) -> DataFrame:
     """The complete training rows that a model trained after ``batch`` saw, with that version's features."""
-    return click.complete_set(typed.where(f"{BATCH_OF_LINE} <= DATE{sql_string(batch)}"), click.feature_lookups(features))
+    return click.complete_set(typed.where(f"{click.LANDING_DAY} <= DATE{sql_string(batch)}"), click.feature_lookups(features))
 
 
 def feature_table_versions(spark: SparkSession, data_dir: str,

@@ -7,9 +7,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeml.functions import ident
+from lakeml.operators.columns import typed_with_failures
 from lakeml.plans.click import load_log
-from lakeml.session import fresh_path, saved
+from lakeml.session import fresh_name, fresh_path, saved
 from lakeml.sources import model_store as store
+from lakeml.sources.catalog import refuse_existing, write_table
 
 NUMBERS = ("distance_km", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
 INPUTS = (*NUMBERS, "air_km", "pickup_hour", "pickup_weekday")
@@ -18,6 +21,51 @@ MODEL_NAME = "taxi_duration"
 DAY_S = 86_400
 
 
+def _read(column: str, pattern: str, kind: str) -> str:
+    """SQL for text without its outer spaces as ``kind``, NULL where it doesn't match ``pattern`` or is no such value."""
+    text = f"trim({ident(column)})"
+    return f"CASE WHEN {text} RLIKE r'^{pattern}\\z' THEN try_cast({text} AS {kind}) END"
+
+
+#: How each column of the landed trips is read, in the order of the typed table.
+TYPED_TRIP = {
+    "trip_id": "trip_id",
+    "vendor": "upper(trim(vendor))",
+    **{c: _read(c, "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "TIMESTAMP_NTZ") for c in ("pickup_at", "dropoff_at")},
+    "passengers": _read("passengers", "[+-]?[0-9]+", "INT"),
+    **{c: _read(c, "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE") for c in ("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")},
+    "stored_flag": "trim(stored_flag)",
+    **{c: _read(c, "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE") for c in ("distance_km", "fare")},
+    "payment": "upper(trim(payment))",
+    "duration_s": _read("duration_s", "[+-]?[0-9]+", "INT"),
+}
+
+
+def checked_trips(trips: DataFrame) -> DataFrame:
+    """One row per trip_id: the text as landed, the typed columns, and the names of those that cannot be read."""
+    return typed_with_failures(trips.dropDuplicates(["trip_id"]), TYPED_TRIP)
+
+
+def clean_trips(checked: DataFrame) -> DataFrame:
+    return checked.where("size(failed_columns) = 0").select("typed.*")
+
+
+def publish_trips(spark: SparkSession, trips: DataFrame, name: str, mode: str | None = None) -> DataFrame:
+    """Write readable trips to table ``name`` and the others, as landed, to ``name``_quarantine; returns the former.
+
+    Readable but odd values, such as negative durations, stay.
+    """
+    refuse_existing(spark, [name, f"{name}_quarantine"], mode)
+    checked = saved(checked_trips(trips), "trips")
+    write_table(checked.where("size(failed_columns) > 0").drop("typed"), f"{name}_quarantine", mode)
+    return write_table(clean_trips(checked), name, mode)
+
+
+def publish_clean_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct training trips with typed columns, without those that hold unreadable numbers or times."""
+    return publish_trips(spark, load_log(spark, data_dir, "taxi_train"), f"{fresh_name('taxi')}.trips")
+
+
 def _number(column: str) -> str:
     text = f"trim({column})"
     return f"CASE WHEN {text} RLIKE r'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$' THEN try_cast({text} AS DOUBLE) END"

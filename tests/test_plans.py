@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python UDF, and class caps never funnel rows into one partition."""
 
+from pyspark.sql import functions as F
+
 from lakeml.plans import click
 
 
@@ -28,8 +30,10 @@ def test_class_cap_has_no_single_partition_exchange(spark, data_root):
 
 
 def test_a_hot_lookup_key_is_split_over_several_tasks(spark, data_root, scratch):
-    # Only a join of many input files can be split.
-    spark.read.parquet(f"{data_root}/sf0.01/ad_train.parquet").repartition(24).write.parquet(f"{scratch}/ad_train.parquet")
+    # Only a join of many input files can be split. All lines are of one day here, since history is joined by key and day.
+    for log in ("ad_train", "ad_test"):
+        lines = spark.read.parquet(f"{data_root}/sf0.01/{log}.parquet").withColumn("log_date", F.lit("2026-03-20").cast("date"))
+        lines.repartition(24).write.parquet(f"{scratch}/{log}.parquet")
     low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
            "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "64m",
            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -39,7 +43,7 @@ def test_a_hot_lookup_key_is_split_over_several_tasks(spark, data_root, scratch)
     try:
         for k, v in low.items():
             spark.conf.set(k, v)
-        for job in (click.training_set, click.complete_training_set):
+        for job in (click.training_set, click.complete_training_set, click.click_history_features):
             df = job(spark, scratch)
             df.collect()
             assert "skew=true" in _plan(df)

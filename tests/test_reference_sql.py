@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeml.plans import click, click_models, feature_versions, landing
+from lakeml.plans import click, click_models, feature_versions, landing, republishing, taxi
 from lakeml.plans.click_sql import ORACLES
 
 from helpers import duck, rows_of
@@ -41,6 +41,11 @@ JOBS = {
     "upsert_feature_tables": click.upsert_feature_tables,
     "feature_table_versions": feature_versions.feature_table_versions,
     "rebalance": click.rebalance,
+    "known_features_per_key": click.known_features_per_key,
+    "click_history_features": click.click_history_features,
+    "input_drift_report": click.input_drift_report,
+    "publish_clean_taxi_trips": taxi.publish_clean_taxi_trips,
+    "republish_late_log_days": republishing.republish_late_log_days,
 }
 
 
