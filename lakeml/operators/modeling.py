@@ -25,8 +25,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeml.functions import ident
-from lakeml.operators.profiling import distinct_counts
+from lakeml.functions import ident, sql_string
+from lakeml.operators.profiling import distinct_counts, values_long_sql
+from lakeml.session import saved
 
 INDEX_SUFFIX = "_index"
 
@@ -54,6 +55,46 @@ def category_indexer(spec: FeatureSpec) -> StringIndexer:
                          handleInvalid="keep", stringOrderType="frequencyDesc")
 
 
+def ranked_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column every non-NULL value as text, its rows and its index: 0 for the most frequent, ties by text.
+
+    A vocabulary can grow with the table, so no column is ranked in one task:
+    the counted values are sorted into ranges, each range is ranked by
+    itself, and the values in earlier ranges are added.
+    """
+    counted = df.sparkSession.sql(
+        "SELECT column_name, value, CAST(count(1) AS BIGINT) AS rows FROM (" + values_long_sql(columns, "{t}") + ") "
+        "WHERE value IS NOT NULL GROUP BY column_name, value", t=df)
+    ranges = saved(counted.repartitionByRange("column_name", F.desc("rows"), "value")
+                   .withColumn("part", F.spark_partition_id()), "vocabulary")
+    return df.sparkSession.sql("""
+        WITH ahead AS (
+          SELECT column_name, part, sum(n) OVER (PARTITION BY column_name ORDER BY part) - n AS before
+          FROM (SELECT column_name, part, count(1) AS n FROM {r} GROUP BY column_name, part)
+        ), ranked AS (
+          SELECT *, row_number() OVER (PARTITION BY column_name, part ORDER BY rows DESC, value) - 1 AS own FROM {r}
+        )
+        SELECT column_name, value, rows, CAST(before + own AS INT) AS idx FROM ranked JOIN ahead USING (column_name, part)
+        """, r=ranges)
+
+
+def with_category_indices(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's index by joining its ranked vocabulary; NULL and unseen values get the vocabulary's size.
+
+    Gives what a fitted ``category_indexer`` gives, without bringing values
+    to the driver: only the size of each vocabulary gets there. Small
+    vocabularies are broadcast once adaptive execution has measured them.
+    """
+    vocabulary = saved(vocabulary.select("column_name", "value", "idx"), "indices")
+    sizes = {r[0]: r[1] for r in vocabulary.groupBy("column_name").count().collect()}
+    picks, joins = "", ""
+    for i, c in enumerate(columns):
+        picks += f", CAST(coalesce(v{i}.idx, {sizes.get(c, 0)}) AS DOUBLE) AS {ident(c + INDEX_SUFFIX)}"
+        joins += (f" LEFT JOIN (SELECT value, idx FROM {{v}} WHERE column_name = {sql_string(c)}) v{i} "
+                  f"ON CAST(t.{ident(c)} AS STRING) = v{i}.value")
+    return df.sparkSession.sql(f"SELECT t.*{picks} FROM {{t}} t{joins}", t=df, v=vocabulary)
+
+
 def feature_assembler(spec: FeatureSpec, output: str = "features") -> VectorAssembler:
     """Numbers first, then category indices; a NULL number is an error (``checked_numbers`` names its column)."""
     return VectorAssembler(inputCols=list(spec.numeric) + spec.index_columns, outputCol=output,
@@ -95,7 +136,7 @@ def decision_tree(spec: FeatureSpec, max_bins: int, seed: int = 42, max_depth: i
 
 def tree_pipeline(spec: FeatureSpec, classifier) -> Pipeline:
     """Index -> assemble -> tree classifier, fitted and applied as one unit."""
-    return Pipeline(stages=[category_indexer(spec), feature_assembler(spec), classifier])
+    return Pipeline(stages=[*([category_indexer(spec)] if spec.categorical else []), feature_assembler(spec), classifier])
 
 
 def logistic_pipeline(spec: FeatureSpec, reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
@@ -105,12 +146,17 @@ def logistic_pipeline(spec: FeatureSpec, reg_param: float = 0.01, max_iter: int
     such a value is the all-zero reference level.
     """
     onehot_cols = [c + "_onehot" for c in spec.categorical]
-    return Pipeline(stages=[
+    categories = [
         category_indexer(spec),
         OneHotEncoder(inputCols=spec.index_columns, outputCols=onehot_cols, dropLast=True, handleInvalid="keep"),
+    ] if spec.categorical else []
+    numbers = [
         VectorAssembler(inputCols=list(spec.numeric), outputCol="_numbers", handleInvalid="error"),
         StandardScaler(inputCol="_numbers", outputCol="_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["_scaled", *onehot_cols], outputCol="features"),
+    ] if spec.numeric else []
+    return Pipeline(stages=[
+        *categories, *numbers,
+        VectorAssembler(inputCols=[*(["_scaled"] if numbers else []), *onehot_cols], outputCol="features"),
         LogisticRegression(labelCol=spec.label, featuresCol="features", regParam=reg_param, maxIter=max_iter),
     ])
 
@@ -125,12 +171,11 @@ def fit_tree_unit(spec: FeatureSpec, classifier_for_bins, df: DataFrame, min_bin
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        indexer = category_indexer(spec).fit(df)
-        bins = max([min_bins] + [len(labels) + 1 for labels in indexer.labelsArray])
-        assembler = feature_assembler(spec)
-        vectors = assembler.transform(indexer.transform(df))
-        model = classifier_for_bins(bins).fit(vectors)
-        return PipelineModel(stages=[indexer, assembler, model])
+        indexers = [category_indexer(spec).fit(df)] if spec.categorical else []
+        bins = max([min_bins] + [len(labels) + 1 for indexer in indexers for labels in indexer.labelsArray])
+        prepared = PipelineModel(stages=[*indexers, feature_assembler(spec)])
+        model = classifier_for_bins(bins).fit(prepared.transform(df))
+        return PipelineModel(stages=[*prepared.stages, model])
     finally:
         df.unpersist()
 

@@ -8,7 +8,6 @@ training log's features.
 from __future__ import annotations
 
 import random
-import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -16,14 +15,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeml.functions import ident, seeded_hash_hex_sql, sql_string
+from lakeml.functions import ident, seeded_hash_hex_sql
 from lakeml.operators import metrics as met
 from lakeml.operators import modeling as mdl
 from lakeml.operators import sampling as samp
 from lakeml.operators.features import create_training_set
+from lakeml.operators.model_search import FAMILIES, search_families
 from lakeml.plans import click, landing
 from lakeml.plans import layout as L
-from lakeml.session import fresh_path, saved
+from lakeml.session import fresh_path
 from lakeml.sources import model_store as store
 
 SEED = 42
@@ -71,29 +71,8 @@ def _probabilities(model: PipelineModel, test: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ encoding
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per categorical input: every training value with its rows and frequency-rank index.
-
-    A vocabulary can grow with the log, so no column is ranked in one task:
-    the counted values are sorted into ranges, each range is ranked by
-    itself, and the values in earlier ranges are added.
-    """
-    train = click.complete_training_set(spark, data_dir)
-    stack = ", ".join(f"{sql_string(c)}, CAST({ident(c)} AS STRING)" for c in SPEC.categorical)
-    counted = spark.sql(
-        "SELECT column_name, value, CAST(count(1) AS BIGINT) AS rows FROM ("
-        f"SELECT stack({len(SPEC.categorical)}, {stack}) AS (column_name, value) FROM {{t}}) "
-        "WHERE value IS NOT NULL GROUP BY column_name, value", t=train)
-    ranges = saved(counted.repartitionByRange("column_name", F.desc("rows"), "value")
-                   .withColumn("part", F.spark_partition_id()), "vocabulary")
-    return spark.sql("""
-        WITH ahead AS (
-          SELECT column_name, part, sum(n) OVER (PARTITION BY column_name ORDER BY part) - n AS before
-          FROM (SELECT column_name, part, count(1) AS n FROM {r} GROUP BY column_name, part)
-        ), ranked AS (
-          SELECT *, row_number() OVER (PARTITION BY column_name, part ORDER BY rows DESC, value) - 1 AS own FROM {r}
-        )
-        SELECT column_name, value, rows, CAST(before + own AS INT) AS idx FROM ranked JOIN ahead USING (column_name, part)
-        """, r=ranges)
+    """Per categorical input: every training value with its rows and frequency-rank index."""
+    return mdl.ranked_vocabulary(click.complete_training_set(spark, data_dir), SPEC.categorical)
 
 
 def max_bins_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,21 +84,21 @@ def max_bins_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, distinct_values long, required_bins long")
 
 
+def _indexed_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete test rows with the index of each category among the complete training rows."""
+    train, test = click.complete_train_test(spark, data_dir)
+    return mdl.with_category_indices(test, mdl.ranked_vocabulary(train, SPEC.categorical), SPEC.categorical)
+
+
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete test rows' category indices from an indexer fitted on complete training rows."""
-    train, test = _sets(spark, data_dir)
-    model = mdl.category_indexer(SPEC).fit(train)
-    out = model.transform(test)
-    cols = ", ".join(ident(c) for c in [L.LINE_ID, *SPEC.index_columns])
-    return spark.sql(f"SELECT {cols} FROM {{o}}", o=out)
+    """Complete test rows' category indices, ranked over complete training rows."""
+    return _indexed_test_set(spark, data_dir).select(L.LINE_ID, *SPEC.index_columns)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete test rows' feature vectors: 9 numbers then 12 indices, as an array."""
-    train, test = _sets(spark, data_dir)
-    indexer = mdl.category_indexer(SPEC).fit(train)
-    out = mdl.feature_assembler(SPEC).transform(mdl.checked_numbers(indexer.transform(test), SPEC.numeric))
-    return out.select(L.LINE_ID, vector_to_array(F.col("features")).alias("features"))
+    rows = mdl.checked_numbers(_indexed_test_set(spark, data_dir), SPEC.numeric)
+    return mdl.feature_assembler(SPEC).transform(rows).select(L.LINE_ID, vector_to_array(F.col("features")).alias("features"))
 
 
 # ------------------------------------------------------------------ fitting
@@ -261,49 +240,10 @@ def random_search_cv(spark: SparkSession, data_dir: str, trials: int = 4, seed:
         rows, "trial int, num_trees int, max_depth int, subsampling_rate double, auc double, is_best boolean")
 
 
-FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees")
-
-
-def _fit_family(family: str, df: DataFrame) -> PipelineModel:
-    if family == "logistic_regression":
-        return mdl.fit_persisted(mdl.logistic_pipeline(SPEC), df)
-    builders = {
-        "decision_tree": lambda bins: mdl.decision_tree(SPEC, bins, SEED),
-        "random_forest": lambda bins: mdl.random_forest(SPEC, bins, SEED),
-        "boosted_trees": lambda bins: mdl.boosted_trees(SPEC, bins, SEED),
-    }
-    return mdl.fit_tree_unit(SPEC, builders[family], df)
-
-
 def auto_select(sample: DataFrame, budget_seconds: float = 15 * 60, families=FAMILIES):
-    """Try model families in turn until the budget is spent; rank by validation log loss.
-
-    Validation rows are those whose seeded hash starts with 0-3 (a quarter).
-    The first trial always runs to the end; later ones start only while
-    budget is left. Returns (leaderboard rows, best fitted model).
-    """
-    h = seeded_hash_hex_sql(L.LINE_ID, SEED)
-    marked = sample.sparkSession.sql(f"SELECT *, substr({h}, 1, 1) < '4' AS _validation FROM {{s}}", s=sample)
-    marked = marked.persist()
-    try:
-        fit_part, check_part = marked.where("NOT _validation"), marked.where("_validation")
-        start, board, models = time.monotonic(), [], {}
-        for fam in families:
-            if board and time.monotonic() - start > budget_seconds:
-                break
-            model = _fit_family(fam, fit_part)
-            scored = mdl.with_click_probability(model.transform(check_part))
-            summary = met.score_summary(scored, L.LABEL, "click_probability").persist()
-            try:
-                board.append({"family": fam, "log_loss": met.log_loss_from_summary(summary),
-                              "auc": met.roc_auc_from_summary(summary)})
-            finally:
-                summary.unpersist()
-            models[fam] = model
-        best = min(board, key=lambda r: r["log_loss"])["family"]
-        return board, models[best], best
-    finally:
-        marked.unpersist()
+    """Try model families on click rows within the budget: (leaderboard rows, best fitted model, its family)."""
+    found = search_families(sample, SPEC, L.LINE_ID, budget_seconds, families, SEED)
+    return found.board, found.model, found.best
 
 
 def auto_select_model(spark: SparkSession, data_dir: str) -> DataFrame:

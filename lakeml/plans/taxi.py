@@ -8,7 +8,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeml.functions import ident
-from lakeml.operators.columns import typed_with_failures
+from lakeml.operators.columns import drop_incomplete_rows, typed_with_failures
+from lakeml.operators.model_search import infer_spec, search_families, typed_inputs
 from lakeml.plans.click import load_log
 from lakeml.session import fresh_name, fresh_path, saved
 from lakeml.sources import model_store as store
@@ -128,3 +129,17 @@ def score_taxi_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     path = train_duration_model(spark, load_log(spark, data_dir, "taxi_train"), fresh_path(spark, "models"))
     model, _ = store.load_model(spark, path)
     return predict_durations(model, load_log(spark, data_dir, "taxi_test"))
+
+
+def select_model_for_any_table(spark: SparkSession, data_dir: str, long_s: int = 900) -> DataFrame:
+    """Which model family best tells trips of over a quarter of an hour; column roles follow from the types.
+
+    fare and the times are left out: they settle when the trip ends.
+    """
+    trips = clean_trips(checked_trips(load_log(spark, data_dir, "taxi_train"))).where(f"duration_s > 0 AND duration_s < {DAY_S}")
+    inputs = ["vendor", "passengers", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y", "stored_flag", "distance_km", "payment"]
+    rows = drop_incomplete_rows(trips.selectExpr("trip_id", *inputs, f"CAST(duration_s > {long_s} AS INT) AS long_trip"))
+    spec = infer_spec(rows, "long_trip", {"trip_id": "ignored"})
+    found = search_families(saved(typed_inputs(rows, spec, "trip_id", "long_trip"), "trips"), spec, "trip_id")
+    return spark.createDataFrame([(r["family"], r["log_loss"], r["auc"], r["family"] == found.best) for r in found.board],
+                                 "family string, log_loss double, auc double, is_best boolean")

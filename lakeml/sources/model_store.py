@@ -106,6 +106,11 @@ def promote(spark: SparkSession, root: str, name: str, version: int) -> None:
     set_stage(spark, root, name, version, "Production")
 
 
+def in_production(spark: SparkSession, root: str, name: str) -> int | None:
+    """The version in production, None before the first promotion."""
+    return max((v for v, stage in _known_stages(spark, root, name).items() if stage == "Production"), default=None)
+
+
 def production_version(spark: SparkSession, root: str, name: str) -> int:
     rows = stages(spark, root, name).where("stage = 'Production'").orderBy("version", ascending=False).limit(1).collect()
     if not rows:

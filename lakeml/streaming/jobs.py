@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 
 from lakeml.functions import ident, sql_string
 from lakeml.operators import modeling as mdl
-from lakeml.operators.features import FeatureLookup, create_training_set
+from lakeml.operators.features import FeatureLookup, create_training_set, first_per_key
 from lakeml.plans import click
 from lakeml.plans import layout as L
 from lakeml.sources.delimited import text_schema
@@ -80,46 +80,93 @@ def upsert_first_values(existing: DataFrame | None, lines: DataFrame) -> DataFra
                      f"ON e.{k} = c.{k}", e=existing, c=cand)
 
 
-def _latest_version(spark: SparkSession, table_root: str, below: int | None = None) -> DataFrame | None:
-    """The newest complete version folder ``v=<n>`` (optionally older than ``below``)."""
+def _latest_version(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The newest version folder ``v=<n>``."""
     try:
-        versions = spark.read.parquet(table_root).select("v").distinct().collect()
+        last = spark.read.parquet(table_root).agg({"v": "max"}).first()[0]
     except AnalysisException:
         return None
-    nums = sorted(r["v"] for r in versions if below is None or r["v"] < below)
-    if not nums:
-        return None
-    return spark.read.parquet(f"{table_root}/v={nums[-1]}")
+    return None if last is None else spark.read.parquet(f"{table_root}/v={last}")
 
 
 def write_version(df: DataFrame, table_root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_root}/v={int(version)}")
 
 
-def read_feature_state(spark: SparkSession, table_root: str) -> DataFrame:
+def read_latest_version(spark: SparkSession, table_root: str) -> DataFrame:
     latest = _latest_version(spark, table_root)
     if latest is None:
-        raise LookupError(f"no feature table version under {table_root}")
+        raise LookupError(f"no version under {table_root}")
     return latest
 
 
-def refresh_features_stream(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
-                            files_per_batch: int = 16) -> None:
-    """Keep the feature table current as landed training lines arrive in ``folder`` (Parquet files).
+#: Parts of one level that are merged into a part of the next.
+FAN_IN = 8
+
+
+def live_parts(parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Of (level, last batch) parts, those that no higher part covers, by level."""
+    return sorted((level, last) for level, last in parts if not any(up > level and until >= last for up, until in parts))
+
+
+def _parts(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    try:
+        return [tuple(r) for r in spark.read.parquet(root).select("level", "last").distinct().collect()]
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return []
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return first_per_key(lines, [L.LOOKUP_KEY], L.LINE_ID, {**click.FEATURE_VALUES, L.LINE_ID: L.LINE_ID})
 
-    Each micro-batch merges its lines into the previous version and writes
-    version ``v=<batch id>``; a replayed batch rewrites the same version from
-    the same predecessor, so restarts give the same final table.
+
+def _read_parts(spark: SparkSession, root: str, parts: list[tuple[int, int]]) -> DataFrame:
+    """The earliest line's features per key over some parts."""
+    paths = [f"{root}/level={level}/last={last}" for level, last in parts]
+    return first_per_key(spark.read.parquet(*paths), [L.LOOKUP_KEY], L.LINE_ID,
+                         {c: ident(c) for c in (*click.FEATURE_VALUES, L.LINE_ID)})
+
+
+def append_first_lines(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Add a batch's first line per key to the feature log, at the cost of the batch.
+
+    Eight parts of one level are merged into one of the next, so each line
+    is written again once a level, and a reader meets few parts however many
+    batches there were. A repeated batch writes the same parts again.
+    """
+    spark = batch.sparkSession
+    _first_lines(batch).write.mode("overwrite").parquet(f"{root}/level=0/last={batch_id}")
+    level = 0
+    while True:
+        # Higher parts of this same batch can only stem from an attempt that failed; they are written again.
+        known = [p for p in _parts(spark, root) if p[1] < batch_id or p[1] == batch_id and p[0] <= level]
+        full = [p for p in live_parts(known) if p[0] == level]
+        if len(full) < FAN_IN:
+            return
+        level += 1
+        _read_parts(spark, root, full).write.mode("overwrite").parquet(f"{root}/level={level}/last={batch_id}")
+
+
+def read_refreshed_features(spark: SparkSession, root: str) -> DataFrame:
+    """Both features per key over all batches so far."""
+    parts = live_parts(_parts(spark, root))
+    if not parts:
+        raise LookupError(f"no feature log under {root}")
+    return _read_parts(spark, root, parts).drop(L.LINE_ID)
+
+
+def refresh_features_stream(spark: SparkSession, folder: str, root: str, checkpoint: str, files_per_batch: int = 16) -> None:
+    """Keep the click features current as landed training lines arrive in ``folder`` (Parquet files).
+
+    Each micro-batch is appended to the feature log under ``root``; late
+    lines count, since readers take each key's earliest line of all parts.
     """
     schema = spark.read.parquet(folder).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
     typed = click.type_log(stream)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(batch.sparkSession, table_root, below=batch_id)
-        write_version(upsert_first_values(previous, batch), table_root, batch_id)
-
-    _run(typed.writeStream.foreachBatch(merge), checkpoint)
+    _run(typed.writeStream.foreachBatch(lambda batch, batch_id: append_first_lines(batch, batch_id, root)), checkpoint)
 
 
 # ------------------------------------------------------------------ scoring
