@@ -84,23 +84,52 @@ def strings(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def counted(values: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values and how often each occurs in training."""
-    keys, of = np.unique(values, return_inverse=True)
-    return keys, np.bincount(of, train, len(keys)).astype(np.uint64)
+    """Distinct values (below 2**63) and how often each occurs in training, which is sorted along in the lowest bit."""
+    marked = np.sort(values << np.uint64(1) | train)
+    values = marked >> np.uint64(1)
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, int)
+    before = np.r_[np.uint64(0), np.cumsum(marked & np.uint64(1))]
+    return values[first], np.diff(before[np.r_[first, len(values)]])
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and which of them each value is.
+
+    Values are sorted by a hash that carries their position, which is much
+    faster than to sort positions by value. Should two values share a hash,
+    they are sorted the plain way.
+    """
+    bits = np.uint64(max(1, len(values).bit_length()))
+    marked = np.sort(values * np.uint64(0x9E3779B97F4A7C15) >> bits << bits | np.arange(len(values), dtype=np.uint64))
+    first = np.r_[True, marked[1:] >> bits != marked[:-1] >> bits] if len(values) else np.zeros(0, bool)
+    order = (marked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    by_hash = values[order]
+    if (by_hash[1:] != by_hash[:-1])[~first[1:]].any():
+        return np.unique(values, return_inverse=True)
+    keys = by_hash[first]
+    rank = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[rank] = np.arange(len(keys))
+    of = np.empty(len(values), np.int64)
+    of[order] = place[np.cumsum(first) - 1]
+    return keys[rank], of
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = 6, block_bytes: int = b.BLOCK_BYTES) -> DataFrame:
     """The log10 probability of each text (doc_id, text) under a model of all texts that aren't held out.
 
     A text is its words (letters A-Z as a-z) joined by single spaces, and an
-    end mark; a NULL or empty text is the end mark alone. ``held_out`` is a
+    end mark; a NULL or empty text is the end mark alone. Rows that repeat a
+    doc_id or a text are texts of their own; an empty table gives no rows. ``held_out`` is a
     condition on the documents; NULL means no. ``order`` is the longest
-    context in bytes, 2 to 7.
+    context in bytes, 2 to 6.
 
     Returns per row doc_id, held_out, n_tokens (words and end mark), n_known
     (tokens that training has), train_tokens, base_score (word frequencies
     with half a count added) and score.
     """
+    if not 2 <= order <= 6:
+        raise ValueError("order must be from 2 to 6")
     blocked, shards = b.in_blocks(docs, block_bytes, F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
     def read(table: pa.Table):
@@ -111,7 +140,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 6, block_bytes:
         keys, starts = strings([b" ".join(w) + END for w in words], order)
         sizes = np.diff(np.r_[starts, len(keys)])
         tokens = [x for w in words for x in (*w, END)]
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)) >> np.uint64(1)
         lengths = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
         return table, (keys, starts, np.repeat(train, sizes)), (hashes, np.cumsum(lengths) - lengths, np.repeat(train, lengths))
 
@@ -133,7 +162,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 6, block_bytes:
         got, out = table.to_pylist(), []
         for number in (GRAMS, WORDS):
             asked = [(r["block"], unpack_sorted(r["keys"]), unpack(r["vals"], np.uint64)) for r in got if r["round"] == number]
-            keys, of = np.unique(np.concatenate([k for _, k, _ in asked]), return_inverse=True)
+            keys, of = grouped(np.concatenate([k for _, k, _ in asked]))
             counts = np.bincount(of, np.concatenate([c for *_, c in asked]), len(keys))
             if number == GRAMS:
                 cost, pending = costs(keys, counts, order, order, 2)
@@ -157,7 +186,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 6, block_bytes:
 
         def answered(values: np.ndarray, number: int, kind) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             """The distinct values, the shards' answers to them, and which of them each value is."""
-            keys, of = np.unique(values, return_inverse=True)
+            keys, of = grouped(values)
             by_shard = np.argsort(shard_of(keys, number), kind="stable")
             found, state = np.empty(len(keys)), np.empty(len(keys), bool)
             found[by_shard] = np.concatenate([unpack(r["vals"], kind) for r in got if r["round"] == number])

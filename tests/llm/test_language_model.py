@@ -2,10 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeml.llm.language_model import score_texts
+from lakeml.llm.language_model import counted, grouped, score_texts
 
 
 def model_text(text):
@@ -74,3 +75,27 @@ def test_no_training_texts_and_an_empty_table(spark):
     df = spark.createDataFrame([(1, "ab")], "doc_id bigint, text string")
     assert score_texts(df, F.lit(True)).first()["score"] == pytest.approx(3 * math.log10(1 / 256))
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_values_are_grouped_and_counted_like_unique():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 2, 5000):
+        values = rng.integers(0, 1 + size // 3, size, dtype=np.uint64) << np.uint64(30)
+        train = rng.random(size) < 0.7
+        keys, of = np.unique(values, return_inverse=True)
+        for got, want in zip((*grouped(values), *counted(values, train)), (keys, of, keys, np.bincount(of, train, len(keys)))):
+            assert np.array_equal(got, want)
+
+
+def test_values_with_one_hash_are_told_apart():
+    inverse = pow(0x9E3779B97F4A7C15, -1, 2**64)  # these differ only in bits that carry the position
+    values = np.array([(1 << 40 | i) * inverse % 2**64 for i in (0, 1, 0, 1, 2)], np.uint64)
+    keys, of = grouped(values)
+    assert np.array_equal(keys[of], values) and len(keys) == 3
+
+
+def test_repeated_rows_are_scored_alike(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, "one two three"), (3, "four")]
+    got = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") == 3, order=3).collect()
+    assert sorted(r["doc_id"] for r in got) == [1, 1, 2, 3] and len({r["score"] for r in got if r["doc_id"] < 3}) == 1
+    assert {r["train_tokens"] for r in got} == {12}
