@@ -10,7 +10,7 @@ and a block's answer is no larger than its question.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,36 @@ LAST_ID = np.iinfo(np.int64).max
 BLOCK_BYTES = 4_000_000
 
 
-def range_number(df: DataFrame, column: str, count: int) -> Column:
-    """An expression numbering ``count`` ranges of a bigint column, each with about as many rows.
+def block_cuts(sizes: DataFrame, block_bytes: int) -> list[int]:
+    """sizes: doc_id, bytes. The last id of each block but the last, for blocks of about ``block_bytes`` in the order of ids.
 
-    Equal values share a range and higher ranges hold larger values; NULL
-    falls into the last one. The cut points are looked up in two steps,
+    Tasks add up ranges of ids in slices of a quarter of a block, and only
+    these sums reach the driver.
+    """
+    limit = max(1, block_bytes // 4)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = 0
+        for batch in batches:
+            ids, ends = batch.column(0).to_numpy(), begun + np.cumsum(batch.column(1).to_numpy())
+            at = np.flatnonzero(np.r_[ends[1:] // limit != ends[:-1] // limit, True]) if len(ids) else np.zeros(0, int)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(np.diff(ends[at], prepend=begun))], ["last", "bytes"])
+            begun = int(ends[-1]) if len(ids) else begun
+
+    known = sizes.select("doc_id", F.col("bytes").cast("bigint")).where("doc_id IS NOT NULL")
+    found = known.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(sums, "last bigint, bytes bigint").toArrow()
+    last, size = (found[c].to_numpy() for c in ("last", "bytes"))
+    order = np.argsort(last, kind="stable")
+    number = np.cumsum(size[order]) // block_bytes
+    return np.unique(last[order][:-1][number[1:] != number[:-1]]).tolist()
+
+
+def range_number(column: str, cuts: list[int]) -> Column:
+    """An expression for the number of the range that a bigint falls into; ``cuts`` are the ranges' last values.
+
+    NULL falls into the last one. The cut points are looked up in two steps,
     group and member, so the cost per row is the root of their number.
     """
-    shares = [i / count for i in range(1, count)]
-    cuts = sorted(set(df.agg(F.percentile_approx(column, shares, 10000)).first()[0] or [])) if shares else []
     if not cuts:
         return F.lit(0)
     width = math.isqrt(len(cuts)) + 1
@@ -53,8 +74,8 @@ def in_blocks(docs: DataFrame, block_bytes: int, *more: Column) -> tuple[DataFra
     many terabytes larger blocks, on executors to match, save small rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
-    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    return docs.withColumn("block", range_number(docs, "doc_id", blocks).cast("int")), blocks // 4 + 1
+    cuts = block_cuts(docs.select("doc_id", F.octet_length("text").alias("bytes")), block_bytes)
+    return docs.withColumn("block", range_number("doc_id", cuts).cast("int")), (len(cuts) + 1) // 4 + 1
 
 
 def ordered(table: pa.Table) -> tuple[np.ndarray, pa.Table]:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_places(df: DataFrame) -> DataFrame:
+    """The rows with two columns that tell each apart, also from equal ones: ``in_file`` and ``at_row``.
+
+    They are where the row lies in its Parquet file, so they stay the same
+    whenever the files are read. Rows that don't come from files are saved first.
+    """
+    place = [F.xxhash64("_metadata.file_path").alias("in_file"), F.col("_metadata.row_index").alias("at_row")]
+    try:
+        return df.select("*", *place)
+    except AnalysisException:
+        return saved(df, "rows").select("*", *place)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -9,9 +9,12 @@ Documents of a host whose rate stays above a limit are rejected with it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeml.functions import ident
 from lakeml.llm.common import saved, words_of
 
 #: Characters that stand out in markup, tables and code.
@@ -35,16 +38,18 @@ _COVERED = f"""transform(array({_REPEATED}), p -> aggregate(
     transform(p, (x, k) -> least({WINDOW}, coalesce(get(p, k + 1) - x, {WINDOW}))), 0L, (a, x) -> a + x))[0]"""
 
 
-def measures(docs: DataFrame, host: str = "source") -> DataFrame:
+def measures(docs: DataFrame, host: str = "source", keep: Sequence[str] = ()) -> DataFrame:
     """doc_id, host and the counts that rules use; a NULL text counts as empty.
 
     n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines
     with a word that equal an earlier line) and n_repeat_words (words inside
-    windows of 8 words that occur more than once in the text).
+    windows of 8 words that occur more than once in the text). The columns in
+    ``keep`` come along as a struct ``row``.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    counted = (docs.select("doc_id", F.col(host).alias("host"), text.alias("text"))
+    row = [F.struct(*map(ident, keep)).alias("row")] if keep else []
+    counted = (docs.select("doc_id", F.col(host).alias("host"), text.alias("text"), *row)
                .withColumn("words", words_of(F.col("text"))).withColumn("windows", F.expr(_WINDOWS))
                .withColumn("lines", lines))
     return counted.select(
@@ -52,7 +57,7 @@ def measures(docs: DataFrame, host: str = "source") -> DataFrame:
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.expr(f"if(size(array_distinct(windows)) = size(windows), 0L, {_COVERED})").alias("n_repeat_words"))
+        F.expr(f"if(size(array_distinct(windows)) = size(windows), 0L, {_COVERED})").alias("n_repeat_words"), *(["row"] if keep else []))
 
 
 def beta_prior(mean: float, variance: float) -> tuple[float, float]:
@@ -61,14 +66,19 @@ def beta_prior(mean: float, variance: float) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def judge(docs: DataFrame, host: str = "source", rules: dict[str, str] = RULES, limit: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", rules: dict[str, str] = RULES, limit: float = 0.5,
+          keep: Sequence[str] = ()) -> DataFrame:
     """The measures of each document, base_failed (it fails a rule itself) and kept.
 
     A document is kept if it fails no rule and its host's shrunken failure
     rate is ``limit`` or less for each rule. Documents without a host are
-    judged by themselves alone.
+    judged by themselves alone. Repeated rows are judged and counted each;
+    an empty table gives no rows.
+
+    The columns in ``keep`` come along as a struct ``row``. The measures are
+    then taken twice rather than saved, which would copy the texts.
     """
-    measured = saved(measures(docs, host), "quality")
+    measured = measures(docs, host, keep) if keep else saved(measures(docs, host), "quality")
     failed = {name: F.expr(f"coalesce({rule}, false)") for name, rule in rules.items()}
     hosts = measured.where("host is not null").groupBy("host").agg(
         F.count("*").alias("docs"), *[F.sum(f.cast("bigint")).alias(n) for n, f in failed.items()])
@@ -77,7 +87,7 @@ def judge(docs: DataFrame, host: str = "source", rules: dict[str, str] = RULES,
     for i, name in enumerate(rules):
         a, b = beta_prior(stats[2 * i] or 0.0, stats[2 * i + 1] or 0.0)
         bad |= (F.col(name) + a) / (F.col("docs") + a + b) > limit
-    verdicts = hosts.select(F.col("host").alias("judged"), bad.alias("rejected"))
+    verdicts = saved(hosts.select(F.col("host").alias("judged"), bad.alias("rejected")), "hosts")  # of known size: few are broadcast
     base = F.lit(False)
     for f in failed.values():
         base |= f

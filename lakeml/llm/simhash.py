@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeml.llm.common import saved
+from lakeml.functions import ident
+from lakeml.llm.common import saved, with_places
 from lakeml.llm.components import EDGE, components
 
 #: Buckets up to this size are compared pair by pair at once, larger ones by growing groups.
@@ -41,16 +42,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return sum(1 << i for i in np.flatnonzero(2 * ones > len(hashes)).tolist())
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and the fingerprint as a bigint with the same bits."""
+def fingerprints(docs: DataFrame, shingle: int = 4, *keep: str) -> DataFrame:
+    """doc_id, the fingerprint as a bigint with the same bits, and the bigint columns in ``keep``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column("text")), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64)), *map(batch.column, keep)],
+                                             ["doc_id", "print", *keep])
 
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return docs.mapInArrow(hashed, "doc_id bigint, print bigint")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *keep)
+    return docs.mapInArrow(hashed, ", ".join(f"{c} bigint" for c in ("doc_id", "print", *keep)))
 
 
 def signatures(bits: int):
@@ -113,6 +115,15 @@ def linker(bits: int):
     return linked
 
 
+def with_groups(prints: DataFrame, bits: int) -> DataFrame:
+    """prints: one row per distinct fingerprint ``print``. The rows with their ``group``, one over links of ``bits`` or fewer bits."""
+    signed = prints.select("print").mapInArrow(signatures(bits), "sign bigint, print bigint")
+    met = signed.repartition("sign").sortWithinPartitions("sign")
+    groups = components(met.mapInArrow(linker(bits), EDGE))
+    return (prints.join(groups, prints["print"] == groups["vertex"], "left")
+            .select(*prints.columns, F.coalesce("component", "print").alias("group")))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id: the smallest doc_id reachable over links.
 
@@ -123,13 +134,18 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFram
     other; component_id is NULL only where no document of the group has one.
     """
     prints = saved(fingerprints(docs, shingle), "simhash")
-    first = prints.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    signed = first.select("print").mapInArrow(signatures(bits), "sign bigint, print bigint")
-    met = signed.repartition("sign").sortWithinPartitions("sign")
-    groups = components(met.mapInArrow(linker(bits), EDGE))
-    grouped = (first.join(groups, first["print"] == groups["vertex"], "left")
-               .select("print", "doc_id", F.coalesce("component", "print").alias("group")))
+    grouped = with_groups(prints.groupBy("print").agg(F.min("doc_id").alias("doc_id")), bits)
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     leaders = grouped.join(smallest, "group").select("print", "component_id")
     return prints.join(leaders, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def distinct_documents(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
+    """One row of each group of ``simhash_groups``, with all its columns: one with the smallest doc_id, NULL last."""
+    placed = with_places(docs)
+    prints = saved(fingerprints(placed, shingle, "in_file", "at_row"), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "in_file", "at_row")).alias("first")
+    stay = with_groups(prints.groupBy("print").agg(first), bits).groupBy("group").agg(F.min("first").alias("first"))
+    stay = saved(stay.select("first.in_file", "first.at_row"), "stay")
+    return placed.join(stay, ["in_file", "at_row"], "left_semi").select(*map(ident, docs.columns))

@@ -39,17 +39,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), epochs: f
     """How often each document goes into the mix (doc_id, source and text are read).
 
     Sources in code point order, NULL last, take ``weights`` in turn; the mix
-    holds ``share`` of all words. Each document is taken as many whole times
-    as its whole source fits into the target. The rest of the target goes to
+    holds ``share`` of all words. Each document is taken as many times as its
+    whole source fits into the target. The rest of the target goes to
     documents in a seeded random order, one more time each; the last of them
-    is taken in part, so that the source meets its target to the word.
+    is taken if that brings the source nearer to its target. Documents are
+    never cut, so a source misses its target by half of one at most.
 
-    Returns per row doc_id, size, source_size, target, whole (full copies),
-    part (words of one more copy) and taken = whole * size + part. A document
-    without words has size 0 and takes nothing but its whole copies.
+    Returns per row doc_id, size, source_size, target, copies and taken =
+    copies * size. A document without words has size 0 and is taken as often
+    as its whole source. Rows that repeat a doc_id are documents of their
+    own; rows without one are ordered by their text. An empty table gives no rows.
     """
     sizes = saved(docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("bigint").alias("size"),
-                              F.xxhash64(F.lit(seed), "doc_id").alias("place"))
+                              F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("place"))
                   .withColumn("cell", F.shiftrightunsigned("place", 48)), "mix-sizes")
     fit = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     levels = (fill_levels(sizes, weights, epochs, share).withColumn("whole", fit)
@@ -63,25 +65,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), epochs: f
     placed = sizes.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d")
     placed = (placed.join(cells.alias("c"), F.expr("d.source <=> c.source and d.cell = c.cell"))
               .join(levels.alias("l"), F.expr("d.source <=> l.source")))
-    part = F.greatest(F.lit(0), F.least("size", F.expr("need - ahead - within")))
-    return placed.select("doc_id", "size", "source_size", "target", "whole", part.alias("part"),
-                         (F.col("whole") * F.col("size") + part).alias("taken"))
+    copies = F.expr("whole + if(size > 0 and 2 * (need - ahead - within) >= size, 1, 0)")
+    return (placed.withColumn("copies", copies)
+            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the documents' own rows, each as often as ``mix_sources`` takes it.
 
-    A copy taken in part ends after its last taken word. Where a doc_id is
-    repeated, each of its rows is taken as often as one of them.
+    Where a doc_id is repeated, each of its rows is taken as often as one of them.
     """
-    counts = (mix_sources(docs, **settings).where("whole > 0 or part > 0")
-              .groupBy("doc_id").agg(F.max_by(F.struct("whole", "part", "size"), "size").alias("__mix")))
-    pieces = r"split(text, '(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])')"
-    opening = r"int(text rlike '^[\\x20\\x09-\\x0D]')"
-    cut = F.expr(f"array_join(slice({pieces}, 1, int(__mix.part) + {opening}), '')")
-    last = F.expr("if(__mix.part = 0, array(), array(__last))")
-    copies = F.concat(F.expr("array_repeat(text, int(__mix.whole))"), last)
-    return (docs.join(counts, "doc_id")
-            .withColumn("__last", F.when(F.expr("__mix.part > 0 and __mix.part < __mix.size"), cut).otherwise(F.col("text")))
-            .withColumn("__text", F.explode(copies))
-            .select(*[F.col("__text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]))
+    counts = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    return (docs.join(counts, "doc_id").withColumn("__copy", F.explode(F.expr("array_repeat(0, int(__copies))")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -34,10 +34,10 @@ def test_each_source_meets_its_target(docs):
         size[s] += r["size"]
         taken[s] += r["taken"]
         target[s] = r["target"]
-        assert 0 <= r["taken"] <= 3 * r["size"]
+        assert r["taken"] == r["copies"] * r["size"] <= 3 * r["size"]  # whole documents only
     want = levels(size, (5, 2, 1), 3)
     assert len(got) == docs.count() and target == pytest.approx(want)
-    assert all(abs(taken[s] - want[s]) <= 1 for s in want)
+    assert all(abs(taken[s] - want[s]) <= 22 / 2 + 1 for s in want)  # half of the longest document
 
 
 def test_the_mix_holds_the_taken_words_and_the_columns(docs):
@@ -50,5 +50,15 @@ def test_the_mix_holds_the_taken_words_and_the_columns(docs):
     assert {k: v for k, v in got.items() if v} == {k: v for k, v in taken.items() if v}
 
 
+def test_repeated_rows_long_texts_and_rows_without_an_id(spark):
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (2, "w " * 200_000, "long"), *[(None, f"one two {i}", "t") for i in range(50)]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = mix_sources(docs).collect()
+    assert len(got) == len(rows) and {r["size"] for r in got if r["doc_id"] == 2} == {200_000}
+    assert len({r["copies"] for r in got if r["doc_id"] is None}) <= 2
+    texts = [r["text"] for r in mixed_documents(docs.where("doc_id is not null")).collect()]
+    assert set(texts) <= {r[1] for r in rows}
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
