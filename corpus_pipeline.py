@@ -17,41 +17,26 @@ from lakeml.llm.byte_repeats import remove_repeats
 from lakeml.llm.common import saved
 from lakeml.llm.packing import pack
 from lakeml.llm.quality import judge
-from lakeml.llm.simhash import simhash_groups
+from lakeml.llm.simhash import distinct_documents
 from lakeml.llm.source_mix import mixed_documents
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The rows, saved with a key of their own as doc_id, since ids may be repeated or NULL; the given one is in ``given_id``."""
-    return saved(docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
-
-
-def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.withColumn("doc_id", F.col("given_id")).select(columns)
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule, or whose source does."""
-    rows = with_row_keys(docs)
-    kept = judge(rows, host="source").where("kept").select("doc_id")
-    return with_given_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
+    return judge(docs, host="source", keep=docs.columns).where("kept").select("row.*")
 
 
-def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def near_distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: one with the smallest doc_id."""
-    rows = with_row_keys(docs)
-    groups = simhash_groups(rows, shingle=4, bits=4).join(rows.select("doc_id", "given_id"), "doc_id")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("given_id").isNull(), "given_id", "doc_id")).alias("first"))
-    return with_given_ids(rows.join(first.select("first.doc_id"), "doc_id", "left_semi"), docs.columns)
+    return distinct_documents(docs, shingle=4, bits=4)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes that occur more than once; characters that a cut goes through are dropped."""
-    rows = with_row_keys(docs)
-    kept = remove_repeats(rows, length=200).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
-    text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    cut = rows.drop("text").join(kept.select("doc_id", text.alias("text")), "doc_id").where("text <> ''")
-    return with_given_ids(cut.withColumn("n_chars", F.length("text").cast("bigint")), docs.columns)
+    """Keep strings of 200 bytes only where they occur first; documents of which nothing is left go."""
+    others = [c for c in docs.columns if c != "text"]
+    cut = remove_repeats(docs, length=200, first_stays=True, whole_characters=True, keep=others)
+    kept = cut.select("row.*", F.col("kept").cast("string").alias("text")).where("text <> ''")
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,7 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     rows = docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
     mixed = mixed_documents(rows, weights=(5, 2, 1), epochs=3.0)
-    return with_given_ids(mixed.withColumn("n_chars", F.length("text").cast("bigint")), docs.columns)
+    return mixed.withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,7 +56,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 STAGES = [
     ("quality rules", good_documents),
-    ("near-duplicates", distinct_documents),
+    ("near-duplicates", near_distinct_documents),
     ("repeated passages", without_repeats),
     ("source mix", mixed_sources),
     ("packing", packed_sequences),
