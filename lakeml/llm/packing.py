@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from lakeml.llm.common import saved, shuffle_partitions, slices
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-#: A worker forgets its encoded words when it has more than these, some 200 MB.
-KNOWN_WORDS = 1_000_000
+#: Encoded words that a worker keeps, some 100 MB. Frequent words are among the first; later ones are forgotten after their batch.
+KNOWN_WORDS = 600_000
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 
@@ -48,8 +48,7 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) ->
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = lists.flatten().dictionary_encode()
     words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > KNOWN_WORDS:
-        known.clear()
+    full = len(known) >= KNOWN_WORDS
     # A comma or full stop after a letter is a token of its own, so such words share their stem's ids.
     stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w not in known and stays_letter(w[-2:-1])}
     new = list({s for w in (*words, ",", ".") if w not in known and (s := stems.get(w, w)) not in known})
@@ -58,6 +57,9 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) ->
         known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
     known.update((w, known[stem] + known[w[-1]]) for w, stem in stems.items())
     ids = [known[w] for w in words]
+    if full:
+        for w in {*new, *stems}:
+            del known[w]
     at, offsets = coded.indices.to_numpy().tolist(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
     for a, b in zip(offsets, offsets[1:]):
         yield np.frombuffer(b"".join([ids[i] for i in at[a:b]]), "<u4")
@@ -69,7 +71,8 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, known = loaded(tokenizer)
-        for batch in (s for b in batches for s in slices(b, "text")):
+        for batch in (s for b in batches for s in slices(b, "text", 2_000_000)):
+            pa.default_memory_pool().release_unused()  # also what earlier tasks of this worker left behind
             found = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), model, known)):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")

@@ -75,10 +75,10 @@ def judge(docs: DataFrame, host: str = "source", rules: dict[str, str] = RULES,
     judged by themselves alone. Repeated rows are judged and counted each;
     an empty table gives no rows.
 
-    The columns in ``keep`` come along as a struct ``row``. The measures are
-    then taken twice rather than saved, which would copy the texts.
+    The columns in ``keep`` come along as a struct ``row``; they are saved
+    with the measures, since taking these twice costs more than a copy.
     """
-    measured = measures(docs, host, keep) if keep else saved(measures(docs, host), "quality")
+    measured = saved(measures(docs, host, keep), "quality")
     failed = {name: F.expr(f"coalesce({rule}, false)") for name, rule in rules.items()}
     hosts = measured.where("host is not null").groupBy("host").agg(
         F.count("*").alias("docs"), *[F.sum(f.cast("bigint")).alias(n) for n, f in failed.items()])
