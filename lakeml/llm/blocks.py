@@ -80,6 +80,7 @@ def in_blocks(docs: DataFrame, block_bytes: int, *more: Column) -> tuple[DataFra
 
 def ordered(table: pa.Table) -> tuple[np.ndarray, pa.Table]:
     """A block's documents by id, NULL last, and their ids with NULL as the largest number."""
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left behind
     ids = table["doc_id"].combine_chunks().fill_null(LAST_ID).to_numpy()
     order = np.argsort(ids, kind="stable")
     return ids[order], table.take(pa.array(order))

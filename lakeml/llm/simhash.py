@@ -148,4 +148,5 @@ def distinct_documents(docs: DataFrame, shingle: int = 4, bits: int = 4) -> Data
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "in_file", "at_row")).alias("first")
     stay = with_groups(prints.groupBy("print").agg(first), bits).groupBy("group").agg(F.min("first").alias("first"))
     stay = saved(stay.select("first.in_file", "first.at_row"), "stay")
-    return placed.join(stay, ["in_file", "at_row"], "left_semi").select(*map(ident, docs.columns))
+    # Both sides are shuffled at every size; a broadcast would only suit corpora small enough for it.
+    return placed.join(stay.hint("merge"), ["in_file", "at_row"], "left_semi").select(*map(ident, docs.columns))
