@@ -21,6 +21,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -84,6 +85,7 @@ def tells_side(names: str, article: bool) -> bool:
     return False
 
 
+@lru_cache(10_000)
 def opened(tag: str, attributes: str, parent: Element, first: bool) -> Element:
     """What holds the page's first article is no side matter because of a name. Later ones may be comments or teasers."""
     names = " ".join(x for m in NAMED.findall(attributes) for x in m if x).lower() if attributes else ""
