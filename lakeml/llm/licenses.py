@@ -1,8 +1,8 @@
 """Finds license notices in documents by conditional compression.
 
-A passage that mentions licensing is compressed once by itself and once with
-each known notice as a zstandard raw dictionary. The notice that shrinks it
-most is the likeliest. It is confirmed by its exact wording: the words in
+The text around a mention of licensing is compressed once by itself and once
+with each known notice as a zstandard raw dictionary. The notice that shrinks
+it most is the likeliest. It is confirmed by its exact wording: the words in
 which passage and notice differ must be few, and neither a number nor a word
 that tells this license from others may be among them.
 """
@@ -18,21 +18,46 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual short notices by SPDX identifier.
-NOTICES = {
+
+def gnu(name: str, version: int) -> list[str]:
+    """How works name one of the GNU licenses, and the head of their source files."""
+    return [f"This work is licensed under the {name}, version {version}.",
+            f"{name} v{version}.0",
+            f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, "
+            f"either version {version} of the License, or (at your option) any later version"]
+
+
+def creative_commons(terms: str, short: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0.", f"Creative Commons {terms} 4.0 International License"]
+
+
+#: Usual notices by SPDX identifier: lines that name a license, heads of source files and the openings of license texts.
+WORDINGS = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This work is licensed under the Mozilla Public License, version 2.0."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "GPL-3.0": gnu("GNU General Public License", 3),
+    "GPL-2.0": gnu("GNU General Public License", 2),
+    "LGPL-3.0": gnu("GNU Lesser General Public License", 3),
+    "AGPL-3.0": gnu("GNU Affero General Public License", 3),
+    "MPL-2.0": ["This work is licensed under the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "BSD-3-Clause": ["BSD 3-Clause License",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "CC-BY-4.0": creative_commons("Attribution", "BY"),
+    "CC-BY-SA-4.0": creative_commons("Attribution-ShareAlike", "BY-SA"),
+    "CC-BY-NC-4.0": creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-ND-4.0": creative_commons("Attribution-NoDerivatives", "BY-ND"),
+    "CC-BY-NC-SA-4.0": creative_commons("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    "CC-BY-NC-ND-4.0": creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
 }
-MENTION = r"(?i)licen[cs]|permission is|redistribution"
+#: The same with the lines that mark a source file.
+NOTICES = {name: [*own, *(f"SPDX-License-Identifier: {name}{more}" for more in (("", "-only", "-or-later") if "GPL" in name else ("",)))]
+           for name, own in WORDINGS.items()}
+MENTION = r"(?i)licen[cs]|permission (?:is|to use)|redistribution"
 GAP = re.compile(r"\n[^\S\n]*\n")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Words of notices that tell no license from another.
@@ -45,7 +70,7 @@ class Notice:
     """One wording with its compressor."""
 
     def __init__(self, license: str, text: str):
-        self.license, self.words = license, WORD.findall(text.lower())
+        self.license, self.words, self.reach = license, WORD.findall(text.lower()), len(text)
         own = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=own, write_content_size=False)
         self.size = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(text.lower().encode()))
@@ -91,11 +116,16 @@ class Scanner:
         self.alone, self.mention = zstandard.ZstdCompressor(level=19, write_content_size=False), re.compile(MENTION)
         self.least, self.differing = least, differing
 
-    def likeliest(self, text: str) -> tuple | None:
+    def reduction(self, notice: Notice, text: str, first: int, last: int) -> float:
+        """What the notice takes off the compressed size of the text that it may cover around a mention."""
+        block = text[max(0, first - notice.reach):max(0, last + notice.reach)].lower().encode()
+        return (len(self.alone.compress(block)) - len(notice.compressor.compress(block))) / notice.size
+
+    def likeliest(self, text: str, first: int, last: int) -> tuple | None:
         """The confirmed notice with the largest reduction: license, reduction, missing, added, and where it starts and ends."""
-        data, places = text.lower().encode(), list(WORD.finditer(text))
-        words, size = [m[0].lower() for m in places], len(self.alone.compress(data))
-        ranked = sorted((((size - len(n.compressor.compress(data))) / n.size, -i) for i, n in enumerate(self.known)), reverse=True)
+        places = list(WORD.finditer(text))
+        words = [m[0].lower() for m in places]
+        ranked = sorted(((self.reduction(n, text, first, last), -i) for i, n in enumerate(self.known)), reverse=True)
         for reduction, i in ranked:
             if reduction < self.least:
                 break
@@ -112,7 +142,7 @@ class Scanner:
             if m.start() < done:
                 continue
             (start, end), later = passage(text, m, done, self.reach), []
-            while found := self.likeliest(text[start:end]):
+            while found := self.likeliest(text[start:end], m.start() - start, m.end() - start):
                 *row, a, z = found
                 if start + a >= m.end():  # left to its own mention, if it has one; what stands before it may be another notice
                     if not self.mention.search(text, max(m.end(), done), start + z):
@@ -129,8 +159,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
                   differing: float = 0.2) -> DataFrame:
     """All license notices in the documents (doc_id, text); a NULL text has none.
 
-    Reduction is what a notice takes off its passage's compressed size, as a
-    share of its own. The notice with the largest one counts if that is
+    Reduction is what a notice takes off the compressed size of the text around
+    a mention, as far as it reaches itself, as a share of its own. The notice with the largest one counts if that is
     ``least`` or more and the words missing or added are at most a share of
     ``differing`` of its words; else the next one is tried. After a notice the
     rest of its passage is searched for others. Passages run across line

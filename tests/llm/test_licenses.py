@@ -1,4 +1,4 @@
-from lakeml.llm.licenses import find_licenses
+from lakeml.llm.licenses import NOTICES, find_licenses
 
 
 def test_notices_are_told_apart_by_their_wording(spark):
@@ -37,5 +37,25 @@ def test_all_notices_of_a_passage_and_wrapped_ones(spark):
     assert {i: sorted(x) for i, x in got.items()} == {i: want for i, _, want in docs if want}
 
 
+def test_source_file_heads_and_names(spark):
+    gpl = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version. */"""
+    docs = [
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
+        ("BSD 3-Clause License\n\nCopyright (c) 2020", ["BSD-3-Clause"]),
+        (gpl.format("", 3), ["GPL-3.0"]), (gpl.format("", 2), ["GPL-2.0"]), (gpl.format("Affero ", 3), ["AGPL-3.0"]), (gpl.format("", 7), []),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]),
+        ("SPDX-License-Identifier: Unknown-1.0", []),
+        *[(f"{text} and so on", [name]) for name, own in NOTICES.items() for text in own],
+    ]
+    got = {i: [] for i in range(len(docs))}
+    for r in find_licenses(spark.createDataFrame(list(enumerate(d[0] for d in docs)) * 2, "doc_id bigint, text string")).collect():
+        got[r["doc_id"]].append(r["license"])
+    assert got == {i: want * 2 for i, (_, want) in enumerate(docs)}  # every row is given twice
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
