@@ -6,6 +6,9 @@ similar enough to link is hardly ever torn apart in one tree, and practically
 never in all of them. Only vectors that share a leaf are compared, exactly
 and by blocks of a matrix product. A pair that meets in several leaves counts
 in the first of them, which each vector's list of leaves tells.
+
+No split parts a large group of near copies, so it fills a leaf of its own.
+Such leaves are cut into blocks, and every pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -35,13 +38,13 @@ class Tree:
         self.root = self.grow(sample, small, width, rng)
 
     def grow(self, rows: np.ndarray, small: int, width: float, rng: np.random.Generator):
-        if len(rows) > small:
+        for _ in range(3 if len(rows) > small else 0):
             direction = rng.standard_normal(rows.shape[1])
             direction /= np.linalg.norm(direction)
             at = rows @ direction
             low, high = np.median(at) - width / 2, np.median(at) + width / 2
             sides = rows[at <= high], rows[at >= low]
-            if max(map(len, sides)) < 0.9 * len(rows):  # else the rows lie too close together to be split
+            if max(map(len, sides)) < 0.9 * len(rows):  # else the rows lie too close together along it
                 return direction, low, high, *(self.grow(s, small, width, rng) for s in sides)
         self.next += 1
         return self.next - 1
@@ -72,22 +75,27 @@ def by_size(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield own, matrix(column.take(pa.array(own)))
 
 
-def compare(ids: np.ndarray, rows: np.ndarray, copies: np.ndarray, leaf: int, leaves: list[list[int]], least: float):
-    """Links of each vector that count in this leaf, and pairs that connect the leaf's groups."""
+def compare(ids: np.ndarray, rows: np.ndarray, copies: np.ndarray, other: np.ndarray, leaf: int, leaves: list[list[int]], least: float):
+    """Links of each vector that count in this leaf, and pairs that connect the leaf's groups.
+
+    If there are vectors of an ``other`` block, only links between the two blocks count.
+    """
     earlier = [[x for x in own if x < leaf] for own in leaves]
     names = {x: i for i, x in enumerate(sorted({x for own in earlier for x in own}))}
     met = np.zeros((len(ids), len(names)), np.float32)
     for i, own in enumerate(earlier):
         met[i, [names[x] for x in own]] = 1
     links, linked = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
-    for a in range(0, len(ids), ROWS):
-        for z in range(0, len(ids), ROWS):
-            near = rows[a:a + ROWS] @ rows[z:z + ROWS].T >= least
-            if a == z:
-                np.fill_diagonal(near, False)
-            if near.any():
-                linked[a:a + ROWS] |= near.any(axis=1)
-                links[a:a + ROWS] += (near & (met[a:a + ROWS] @ met[z:z + ROWS].T == 0)) @ copies[z:z + ROWS]
+    parts = [np.flatnonzero(~other), np.flatnonzero(other)]
+    for own, others in (parts, parts[::-1]) if other.any() else [(parts[0], parts[0])]:
+        for a in (own[i:i + ROWS] for i in range(0, len(own), ROWS)):
+            for z in (others[i:i + ROWS] for i in range(0, len(others), ROWS)):
+                near = rows[a] @ rows[z].T >= least
+                if a[0] == z[0]:
+                    np.fill_diagonal(near, False)
+                if near.any():
+                    linked[a] |= near.any(axis=1)
+                    links[a] += (near & (met[a] @ met[z].T == 0)) @ copies[z]
     edges, left = [], np.flatnonzero(linked)
     while len(left):  # each vector is compared with those that its group hasn't reached yet
         queue, left = [left[0]], left[1:]
@@ -100,8 +108,23 @@ def compare(ids: np.ndarray, rows: np.ndarray, copies: np.ndarray, leaf: int, le
     return links, edges
 
 
+def in_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
+    """A row for each leaf of a vector (id, label, leaves) and each pair of blocks (low, high) to compare it in.
+
+    Leaves of more than ``block_rows`` vectors have several blocks; ``other`` tells the rows of a pair's second one.
+    """
+    entries = placed.withColumn("leaf", F.explode("leaves"))
+    large = saved(entries.groupBy("label", "leaf").count().where(F.col("count") > block_rows)
+                  .select("label", "leaf", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")), "large_leaves")
+    block = entries.join(large, ["label", "leaf"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    block = block.withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    return (block.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select(*placed.columns, "leaf", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                    (F.col("block") > F.col("with")).alias("other")))
+
+
 def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, leaf_rows: int = 1000,
-                     sample: int = 20000, seed: int = 7) -> DataFrame:
+                     sample: int = 20000, block_rows: int = 5000, seed: int = 7) -> DataFrame:
     """Link vectors (vec_id, embedding, label) of one label whose cosine is ``least`` or more.
 
     Returns per row vec_id, n_links (other vectors linked to it), component_id
@@ -113,7 +136,8 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, le
 
     The trees are fitted to at most ``sample`` vectors, chosen at random, and
     hold all. Leaves get about ``leaf_rows`` vectors of the largest label;
-    beyond leaf_rows * sample / 16 of these, raise ``sample``.
+    beyond leaf_rows * sample / 16 of these, raise ``sample``, or leaves grow.
+    No task compares more than about two times ``block_rows`` vectors.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), "embedding", "label")
     usable = vectors.where(USABLE)
@@ -145,18 +169,20 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, trees: int = 3, le
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.list_(pa.int32()))], [*batch.schema.names, "leaves"])
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    placed = distinct.select(F.col("key").alias("id"), "copies", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(
-        place, f"id bigint, copies bigint, label string, embedding {kind}, leaves array<int>")
+    placed = saved(distinct.select(F.col("key").alias("id"), "copies", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(
+        place, f"id bigint, copies bigint, label string, embedding {kind}, leaves array<int>"), "placed")
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
         ids, copies = (table[c].to_numpy() for c in ("id", "copies"))
-        links, edges = compare(ids, matrix(table["embedding"].combine_chunks()), copies, key[1].as_py(), table["leaves"].to_pylist(), least)
+        links, edges = compare(ids, matrix(table["embedding"].combine_chunks()), copies, table["other"].to_numpy(), key[1].as_py(),
+                               table["leaves"].to_pylist(), least)
         some = links > 0
         a = np.r_[ids[some], np.array([e[0] for e in edges], np.int64)]
         b = pa.array([None] * int(some.sum()) + [e[1] for e in edges], pa.int64())
         return pa.table([pa.array(a), b, pa.array(np.r_[links[some], np.zeros(len(edges), np.int64)])], ["a", "b", "links"])
 
-    found = saved(placed.withColumn("leaf", F.explode("leaves")).groupBy("label", "leaf").applyInArrow(meet, "a bigint, b bigint, links bigint"), "links")
+    pairs = in_blocks(placed, block_rows).groupBy("label", "leaf", "low", "high")
+    found = saved(pairs.applyInArrow(meet, "a bigint, b bigint, links bigint"), "links")
     groups = components(found.where("b is not null").select("a", "b"))
     links = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
     grouped = (distinct.join(groups, F.col("key") == F.col("vertex"), "left").join(links, F.col("key") == F.col("a"), "left")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lakeml.llm.embedding_groups import embedding_groups
+from lakeml.llm.embedding_groups import embedding_groups, in_blocks
 
 
 def expected(rows, least):
@@ -27,8 +27,8 @@ def expected(rows, least):
     return sorted(out)
 
 
-@pytest.mark.parametrize("leaf_rows", [20, 1000])
-def test_links_equal_those_of_all_pairs(spark, leaf_rows):
+@pytest.mark.parametrize("leaf_rows, block_rows", [(20, 5000), (1000, 5000), (100, 30)])
+def test_links_equal_those_of_all_pairs(spark, leaf_rows, block_rows):
     rng = np.random.default_rng(leaf_rows)
     centers = rng.standard_normal((40, 32))
     rows = []
@@ -39,10 +39,19 @@ def test_links_equal_those_of_all_pairs(spark, leaf_rows):
     rows += [(3000, None, 1), (3001, [0.0] * 32, 1), (3002, [float("nan")] * 32, 1), (3003, rows[0][1], None), (3004, [1.0, None], 1),
              (3005, [1.0, 2.0], 1), (3006, [2.0, 4.0], 1), (3007, [], 1)]
     df = spark.createDataFrame([(*r, 1) for r in rows], "vec_id bigint, embedding array<float>, label int, links int")
-    got = sorted(tuple(r) for r in embedding_groups(df, leaf_rows=leaf_rows).collect())
+    got = sorted(tuple(r) for r in embedding_groups(df, leaf_rows=leaf_rows, block_rows=block_rows).collect())
     assert got == expected(rows, 0.98)
 
 
+def test_no_task_gets_all_of_a_large_leaf(spark):
+    placed = spark.range(3000).selectExpr("id", "'x' as label", "if(id % 3 = 0, array(1, 2), array(cast(3 + id % 50 as int))) as leaves")
+    pairs = in_blocks(placed, block_rows=100)
+    assert pairs.groupBy("label", "leaf", "low", "high").count().agg({"count": "max"}).first()[0] < 300
+    within = pairs.where("low = high").groupBy("leaf").count().where("leaf < 3").collect()
+    assert sorted(map(tuple, within)) == [(1, 1000), (2, 1000)]
+    assert pairs.where("leaf = 1").select("low", "high").distinct().count() == 55  # of 10 blocks
+
+
 def test_rows_without_an_id(spark):
     rows = [(None, [1.0, 0.0], 1), (5, [1.0, 0.01], 1), (None, [0.0, 1.0], 1), (None, [0.01, 1.0], 1), (2**60 + 1, [-1.0, 0.0], 1), (None, None, 1)]
     got = embedding_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
