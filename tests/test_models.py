@@ -4,6 +4,7 @@ import pytest
 
 from lakeml.operators import metrics as met
 from lakeml.operators import modeling as mdl
+from lakeml.operators.model_search import validation_sql
 from lakeml.plans import click, click_models
 from lakeml.plans import layout as L
 from lakeml.sources import model_store as store
@@ -80,6 +81,13 @@ def test_spent_budget_stops_the_family_search_after_one_trial(spark, data_dir):
     assert [r["family"] for r in board] == [best] and model.stages
 
 
+def test_a_capped_search_sample_has_rows_to_train_and_to_validate_on(spark):
+    rows = spark.range(20_000).selectExpr(f"id AS {L.LINE_ID}", f"CAST(id % 2 AS INT) AS {L.LABEL}")
+    sample = click_models.search_sample(rows, cap=500)
+    checked = {r[0]: r[1] for r in sample.where(validation_sql(L.LINE_ID, click_models.SEED)).groupBy(L.LABEL).count().collect()}
+    assert sample.count() == 1000 and all(75 < checked[c] < 175 for c in (0, 1))
+
+
 def test_auto_selection_beats_the_constant_click_rate(spark, data_dir):
     board = click_models.auto_select_model(spark, data_dir).collect()
     best = [r for r in board if r["is_best"]]
