@@ -7,6 +7,7 @@ vertical tab, form feed and carriage return: what ``bytes.split()`` returns.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs that run inside hand at most ``rows`` rows at once to Python: Spark and the worker both hold a batch whole."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(given)) if int(given) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, given)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text column; NULL has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")

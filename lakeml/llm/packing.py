@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeml.llm.common import saved, shuffle_partitions, slices
+from lakeml.llm.common import saved, shuffle_partitions, slices, small_batches
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-#: Encoded words that a worker keeps, some 100 MB. Frequent words are among the first; later ones are forgotten after their batch.
-KNOWN_WORDS = 600_000
+#: Encoded words that a worker keeps, some 90 MB. Frequent words are among the first; later ones are forgotten after their batch.
+KNOWN_WORDS = 500_000
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 
@@ -50,15 +50,14 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) ->
     words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     full = len(known) >= KNOWN_WORDS
     # A comma or full stop after a letter is a token of its own, so such words share their stem's ids.
-    stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w not in known and stays_letter(w[-2:-1])}
-    new = list({s for w in (*words, ",", ".") if w not in known and (s := stems.get(w, w)) not in known})
+    stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and stays_letter(w[-2:-1])}
+    new = list({s for w in (*words, ",", ".") if (s := stems.get(w, w)) not in known})
     for at in range(0, len(new), 10000):
         part = new[at:at + 10000]
         known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
-    known.update((w, known[stem] + known[w[-1]]) for w, stem in stems.items())
-    ids = [known[w] for w in words]
+    ids = [known[stems[w]] + known[w[-1]] if w in stems else known[w] for w in words]
     if full:
-        for w in {*new, *stems}:
+        for w in new:
             del known[w]
     at, offsets = coded.indices.to_numpy().tolist(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
     for a, b in zip(offsets, offsets[1:]):
@@ -174,7 +173,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1) -> D
     CRC-32 of its ids, sequence_id and offset. A NULL or empty text is just
     the ``end`` id. Rows with the same doc_id are packed one by one.
     """
-    cut = saved(pieces(docs, tokenizer, length, end), "pieces")
+    with small_batches(docs.sparkSession):
+        cut = saved(pieces(docs, tokenizer, length, end), "pieces")
     groups = shuffle_partitions(docs.sparkSession)
     cut = cut.withColumn("part", F.expr(f"pmod(xxhash64(doc_id, piece), {groups})"))
     counts = cut.groupBy("length", "part").count()

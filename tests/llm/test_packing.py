@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from lakeml.llm.common import small_batches
 from lakeml.llm.packing import pack, plan, token_ids
 
 
@@ -77,3 +78,14 @@ def test_every_letter_before_a_mark_gets_the_tokenizers_ids():
 def test_empty_table(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     assert pack(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
+def test_workers_get_few_rows_at_once(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": [b.num_rows]})
+
+    given = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with small_batches(spark, 100):
+        assert {r.n for r in spark.range(0, 250, 1, 1).mapInArrow(sizes, "n bigint").collect()} == {100, 50}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == given
