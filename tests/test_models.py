@@ -1,6 +1,10 @@
 """Model jobs: held-out quality floors, save/load round trips and scoring from keys."""
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from lakeml.operators import metrics as met
 from lakeml.operators import modeling as mdl
@@ -98,3 +102,22 @@ def test_auto_selection_beats_the_constant_click_rate(spark, data_dir):
 
     baseline = -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
     assert best[0]["log_loss"] < baseline
+
+
+def test_evaluation_scores_each_row_once_over_all_cores(spark):
+    scored, tasks = spark.sparkContext.accumulator(0), []
+
+    @F.udf("double")
+    def score(p):
+        scored.add(1)
+        return p
+
+    def transform(df):
+        tasks.append(df.rdd.getNumPartitions())
+        p = df.withColumn("s", score("p"))
+        return p.withColumn("probability", array_to_vector(F.array(1 - F.col("s"), "s"))).withColumn("prediction", F.lit(1.0))
+
+    test = spark.range(0, 400, 1, 1).selectExpr(f"CAST(id % 2 AS INT) AS {L.LABEL}", "id % 2 / 2D AS p")
+    report = click_models.evaluate(SimpleNamespace(transform=transform), test)
+    assert report["auc"] == 1.0 and report["accuracy"] == 0.5 and report["rows"] == 400
+    assert scored.value == 400 and tasks == [spark.sparkContext.defaultParallelism]
